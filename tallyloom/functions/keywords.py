@@ -104,7 +104,7 @@ def _reason_expr(kw: Column, normalized: bool) -> Column:
     not_one = F.exists(
         entries,
         lambda x: (F.size(F.regexp_extract_all(x, F.lit(TOKEN), 0)) != 1)
-        | (F.regexp_extract(x, F.lit(TOKEN), 0) != x),
+        | (F.regexp_extract(x, TOKEN, 0) != x),
     )
     return (
         F.when(kw.isNull(), F.lit("null_list"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.sources.storage import materialize
+
 
 def components(edges: DataFrame, doc: str = "doc", key: str = "key", max_rounds: int = 100) -> DataFrame:
     """(doc, label): label is the smallest doc (by UTF-8 bytes / natural order) of its component."""
@@ -22,7 +24,7 @@ def components(edges: DataFrame, doc: str = "doc", key: str = "key", max_rounds:
     for _ in range(max_rounds):
         key_min = e.join(labels, "doc").groupBy("key").agg(F.min("label").alias("label"))
         new = e.join(key_min, "key").groupBy("doc").agg(F.min("label").alias("label"))
-        new = new.checkpoint()
+        new = materialize(new)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "doc").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new

@@ -7,20 +7,37 @@ fresh sub-folder, so reruns never read a half-written result of another run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``).  A local-mode
+    session without one - a single machine, as in tests - gets a fresh
+    temporary folder, set once for the session.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-checkpoints-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location below the shared folder."""
     return f"{checkpoint_dir(spark)}/tallyloom/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Reliable checkpoint of ``df`` in the shared folder (never a local one); cuts lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
