@@ -105,7 +105,7 @@ def keyword_hits(text: str | Column, words: Sequence[str]) -> Column:
     return F.when(maybe, hits).otherwise(F.array().cast("array<string>"))
 
 
-def keyword_hits_where(text: str | Column, words: Sequence[str]) -> Column:
+def keyword_mention(text: str | Column, words: Sequence[str]) -> Column:
     """Predicate: the line may hold one of ``words`` (substring test, no false negatives)."""
     t = as_col(text)
     maybe = F.lit(False)

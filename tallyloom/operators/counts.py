@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import keyword_hits, normalize, tokens
+from tallyloom.functions.text import keyword_mention, normalize, tokens, whole_token_pattern
 from tallyloom.operators.strings import join_sorted
 
 
@@ -38,37 +38,51 @@ def count_tokens(tok: DataFrame, word: str = "word") -> DataFrame:
     return tok.groupBy(word).agg(F.count(F.lit(1)).alias("n"))
 
 
+def line_keyword_counts(text, words: Sequence[str]) -> list:
+    """Per-line count of each keyword as a whole token.
+
+    Each count is guarded by a substring test, so a line that does not mention
+    a keyword never runs that keyword's regex; all of it stays in generated code.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    out = []
+    for w in words:
+        n = F.size(F.regexp_extract_all(t, F.lit(whole_token_pattern([w])), 0))
+        out.append(F.when(t.contains(w), n).otherwise(F.lit(0)))
+    return out
+
+
 def keyword_profile(lines: DataFrame, words: Sequence[str], *, doc: str = "doc_id", text: str = "text",
                     line_key: str | None = "line_id", all_docs: bool = False,
                     normalized: bool = False) -> DataFrame:
     """One row per document: ``doc_id`` and ``counts``, an array of bigint aligned with ``words``.
 
-    ``lines`` may still hold repeated deliveries of a line; they are dropped by
-    ``line_key`` after each line has been reduced to its keyword tokens.
-    With ``all_docs`` every document with at least one line gets a row, zeros
-    included; otherwise only documents with a keyword do.  ``normalized``
+    ``lines`` may still hold repeated deliveries of a line.  Each line is first
+    reduced, where it is read, to one int per keyword; copies are then merged
+    by grouping on (line_key, doc) with ``max`` - copies agree, and the
+    fixed-width buffers keep both steps in hash aggregation.  With
+    ``all_docs`` every document with at least one line gets a row, zeros
+    included (lines without a hit collapse to one row per document in each
+    task); otherwise only documents with a keyword do.  ``normalized``
     matches on normalized text (the keywords must already be normalized).
     """
     words = list(words)
     src = normalize(text) if normalized else F.col(text)
-    hits = keyword_hits(src, words)
-    has_hit = F.size(F.col("_hits")) > 0
-    x = lines.select(*( [line_key] if line_key else []), doc, hits.alias("_hits"))
+    cs = [f"_c{i}" for i in range(len(words))]
+    # Only the cheap substring test filters rows here: a filter on the counts
+    # themselves would be pushed below the projection and run every regex twice.
+    mentions = keyword_mention(src, words)
+    x = lines if all_docs else lines.where(mentions)
+    x = x.select(*([line_key] if line_key else []), doc, mentions.alias("_m"),
+                 *[c.alias(n) for c, n in zip(line_keyword_counts(src, words), cs)])
+    if line_key:
+        key = F.col(line_key) if not all_docs else F.when(F.col("_m"), F.col(line_key))
+        x = x.groupBy(key.alias("_line"), doc).agg(*[F.max(c).alias(c) for c in cs])
+    prof = x.groupBy(doc).agg(F.array(*[F.sum(c).cast("bigint") for c in cs]).alias("counts"))
     if not all_docs:
-        x = x.where(has_hit)
-        if line_key:
-            x = x.dropDuplicates([line_key])
-    elif line_key:
-        # Lines without a hit only prove that their document exists: they
-        # collapse to one row per document (partially, in each task), while
-        # lines with a hit are kept once per line_id.
-        key = F.when(has_hit, F.struct(F.col(line_key).alias("l"), F.lit(None).cast("string").alias("d")))
-        key = key.otherwise(F.struct(F.lit(None).cast(lines.schema[line_key].dataType).alias("l"),
-                                     F.col(doc).cast("string").alias("d")))
-        x = x.withColumn("_k", key).dropDuplicates(["_k"]).drop("_k")
-    e = x.select(doc, F.explode_outer("_hits").alias("_w"))
-    aggs = [F.count_if(F.col("_w") == F.lit(w)).cast("bigint") for w in words]
-    return e.groupBy(doc).agg(F.array(*aggs).alias("counts"))
+        c = F.col("counts")
+        prof = prof.where((F.greatest(*[c[i] for i in range(len(words))]) if len(words) > 1 else c[0]) > 0)
+    return prof
 
 
 def sparse_counts(profile: DataFrame, words: Sequence[str], doc: str = "doc_id") -> DataFrame:

@@ -17,38 +17,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _entries(words: Sequence[str]) -> Column:
-    kw = F.array(*[F.lit(w) for w in words])
-    pr = F.array(*[F.lit(i + 1) for i in range(len(words))])
-    return F.arrays_zip(F.col("counts").alias("n"), pr.alias("prio"), kw.alias("word"))
+def _entry(i: int, w: str) -> Column:
+    n = F.col("counts")[i]
+    return F.struct((-n).alias("neg"), F.lit(i + 1).alias("prio"), F.lit(w).alias("word"), n.alias("n"))
 
 
 def ranked(words: Sequence[str], full: bool = False) -> Column:
-    """Sorted array of struct(neg, prio, word, n); absent keywords dropped unless ``full``."""
-    e = F.transform(_entries(words), lambda x: F.struct((-x["n"]).alias("neg"), x["prio"].alias("prio"),
-                                                        x["word"].alias("word"), x["n"].alias("n")))
-    if not full:
-        e = F.filter(e, lambda x: x["n"] > 0)
-    return F.sort_array(e)
+    """Sorted array of struct(neg, prio, word, n); absent keywords dropped unless ``full``.
+
+    Built from plain array and struct expressions (no lambdas): sorting the
+    structs orders by count descending, then list position.
+    """
+    if full:
+        arr = F.array(*[_entry(i, w) for i, w in enumerate(words)])
+    else:
+        arr = F.array_compact(F.array(*[F.when(F.col("counts")[i] > 0, _entry(i, w)) for i, w in enumerate(words)]))
+    return F.sort_array(arr)
+
+
+def _top(words: Sequence[str]) -> Column:
+    """The winning entry: highest count, then the earliest listed (greatest of (n, -prio))."""
+    c = F.col("counts")
+    return F.greatest(*[F.struct(c[i].alias("n"), F.lit(-(i + 1)).alias("p"), F.lit(w).alias("word"))
+                        for i, w in enumerate(words)]) if len(words) > 1 else F.struct(
+        c[0].alias("n"), F.lit(-1).alias("p"), F.lit(words[0]).alias("word"))
+
+
+def _tied(words: Sequence[str]) -> Column:
+    """Keywords sharing the top count (at least 1), in list order."""
+    c = F.col("counts")
+    top = F.greatest(*[c[i] for i in range(len(words))]) if len(words) > 1 else c[0]
+    return F.array_compact(F.array(*[F.when((c[i] == top) & (top >= 1), F.lit(w)) for i, w in enumerate(words)]))
 
 
 def dominant_keyword(profile: DataFrame, words: Sequence[str], doc: str = "doc_id") -> DataFrame:
     """(doc_id, word): the most frequent keyword, ties to the earliest listed."""
-    r = ranked(words)
-    return profile.select(doc, r.alias("_r")).where(F.size("_r") > 0).select(
-        doc, F.col("_r")[0]["word"].alias("word")
-    )
+    t = _top(words)
+    return profile.where(t["n"] > 0).select(doc, t["word"].alias("word"))
 
 
 def dominant_keyword_strict(profile: DataFrame, words: Sequence[str], doc: str = "doc_id") -> DataFrame:
     """(doc_id, word) only where the top count beats every other keyword's count."""
-    r = ranked(words)
-    second = F.when(F.size("_r") > 1, F.col("_r")[1]["n"]).otherwise(F.lit(0))
-    return (
-        profile.select(doc, r.alias("_r"))
-        .where((F.size("_r") > 0) & (F.col("_r")[0]["n"] > second))
-        .select(doc, F.col("_r")[0]["word"].alias("word"))
-    )
+    t = _top(words)
+    return profile.where((t["n"] > 0) & (F.size(_tied(words)) == 1)).select(doc, t["word"].alias("word"))
 
 
 def rank_keywords(profile: DataFrame, words: Sequence[str], doc: str = "doc_id") -> DataFrame:
@@ -59,7 +70,7 @@ def rank_keywords(profile: DataFrame, words: Sequence[str], doc: str = "doc_id")
 
 
 def ranking_array(words: Sequence[str], full: bool = False) -> Column:
-    return F.transform(ranked(words, full), lambda x: x["word"])
+    return ranked(words, full)["word"]
 
 
 def ranking_signature(profile: DataFrame, words: Sequence[str], doc: str = "doc_id", full: bool = False,
@@ -80,21 +91,9 @@ def ranking_signature(profile: DataFrame, words: Sequence[str], doc: str = "doc_
 
 def tied_documents(profile: DataFrame, words: Sequence[str], doc: str = "doc_id") -> DataFrame:
     """(doc_id, n, tied, winner) where two or more keywords share the top count (at least 1)."""
-    r = ranked(words)
-    top = F.col("_r")[0]["n"]
-    tied = F.filter(F.col("_r"), lambda x: x["n"] == top)
-    return (
-        profile.select(doc, r.alias("_r"))
-        .where(F.size("_r") > 1)
-        .select(doc, top.alias("n"), tied.alias("_t"))
-        .where(F.size("_t") > 1)
-        .select(
-            doc,
-            F.col("n").cast("bigint").alias("n"),
-            F.array_join(F.transform("_t", lambda x: x["word"]), "-").alias("tied"),
-            F.col("_t")[0]["word"].alias("winner"),
-        )
-    )
+    t, tied = _top(words), _tied(words)
+    return profile.where(F.size(tied) > 1).select(
+        doc, t["n"].cast("bigint").alias("n"), F.array_join(tied, "-").alias("tied"), t["word"].alias("winner"))
 
 
 def keyword_precedence(profile: DataFrame, words: Sequence[str]) -> DataFrame:
