@@ -1,0 +1,45 @@
+"""Frequent items in bounded memory: Misra-Gries summaries merged across partitions.
+
+Each task keeps at most ``m`` counters while it streams its tokens in Arrow
+batches.  Whenever the summary grows past ``m`` entries, the (m+1)-th largest
+count is subtracted from every entry and non-positive entries are dropped;
+each subtraction removes at least m+1 occurrences, so a task under-counts any
+word by at most n_task / (m + 1).  Summaries are then summed per word by a
+Spark aggregation: estimates never exceed true counts and fall short by at
+most N / (m + 1) overall.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _shrink(s: pd.Series, m: int) -> pd.Series:
+    if len(s) <= m:
+        return s
+    cut = s.nlargest(m + 1).iloc[-1]
+    s = s - cut
+    return s[s > 0]
+
+
+def _summaries(m: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for b in batches:
+            counts = b["word"].value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            summary = _shrink(summary, m)
+        if len(summary):
+            yield pd.DataFrame({"word": summary.index.astype(str), "n": summary.values.astype("int64")})
+
+    return run
+
+
+def frequent_items(words: DataFrame, m: int = 2000, col: str = "word") -> DataFrame:
+    """(word, n_est) for every word some task kept; n_est <= true count <= n_est + N / (m + 1)."""
+    per_task = words.select(F.col(col).alias("word")).mapInPandas(_summaries(m), "word string, n long")
+    return per_task.groupBy("word").agg(F.sum("n").cast("bigint").alias("n_est"))
