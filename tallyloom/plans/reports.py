@@ -5,7 +5,7 @@
 * same-ranking report: which pages rank the keywords in the same order.
 
 Each function takes a folder of corpus tables and returns a lazy DataFrame.
-The ``run_*`` jobs in :mod:`tallyloom.plans.jobs` write them as text output.
+:mod:`tallyloom.cli` runs them as jobs that write text output.
 """
 
 from __future__ import annotations
