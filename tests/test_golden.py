@@ -200,3 +200,13 @@ def test_exact_duplicates_and_families(spark, tmp_path):
     fam = {r.path.rsplit("/", 2)[1]: (r.family.rsplit("/", 2)[1], r.family_size)
            for r in corpus_jobs.copy_families(spark, folder).collect()}
     assert fam == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
+
+
+def test_components_on_a_long_chain(spark):
+    from tallyloom.operators.families import components
+    # a chain d00 - d01 - ... - d59 linked by consecutive shared keys, plus a separate pair
+    edges = [(f"d{i:02d}", f"k{i}") for i in range(60)] + [(f"d{i + 1:02d}", f"k{i}") for i in range(59)]
+    edges += [("x1", "kx"), ("x2", "kx")]
+    got = dict(components(spark.createDataFrame(edges, "doc string, key string")).collect())
+    assert all(got[f"d{i:02d}"] == "d00" for i in range(60))
+    assert got["x1"] == got["x2"] == "x1"
