@@ -9,6 +9,12 @@ below the threshold is returned and the reported similarity is exact.
 
 With 100 hashes in 25 bands of 4, a pair with J = 0.85 becomes a candidate
 with probability 1 - (1 - 0.85^4)^25 > 0.999999.
+
+Documents with identical sets (byte-identical copies, mostly) are first
+collapsed to one representative by a 128-bit set fingerprint, so a family of
+k copies enters the band buckets once instead of producing k^2 candidates in
+every band; its own pairs (similarity 1) and its pairs with other documents
+are expanded from the representative's at the end.
 """
 
 from __future__ import annotations
@@ -54,10 +60,32 @@ def exact_jaccard(pairs: DataFrame, sets: DataFrame, doc: str = "doc", word: str
     return j.select("a", "b", (i / (F.col("na") + F.col("nb") - i)).cast("double").alias("similarity"))
 
 
+def identical_sets(sets: DataFrame, doc: str = "doc", word: str = "word") -> DataFrame:
+    """(doc, rep): each document with the smallest document whose set equals its own.
+
+    Sets are compared by size and two XOR-folded 64-bit hashes of their
+    distinct members (order-free, no overflow).
+    """
+    fp = sets.groupBy(doc).agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(F.col(word))).alias("_f1"),
+                               F.bit_xor(F.xxhash64(F.lit("second"), F.col(word))).alias("_f2"))
+    key = ["_n", "_f1", "_f2"]
+    reps = fp.groupBy(*key).agg(F.min(doc).alias("rep"))
+    return fp.join(reps, key).select(F.col(doc).alias("doc"), "rep")
+
+
 def near_duplicates(sets: DataFrame, threshold: float = 0.85, num_hashes: int = 100, rows_per_band: int = 4,
                     doc: str = "doc", word: str = "word") -> DataFrame:
-    """(a, b, similarity) for pairs whose exact Jaccard similarity is at least ``threshold``."""
+    """(a, b, similarity) for pairs (a < b) whose exact Jaccard similarity is at least ``threshold``."""
     s = sets.select(F.col(doc).alias("doc"), F.col(word).alias("word"))
-    sig = minhash_signatures(s, num_hashes)
+    members = identical_sets(s)
+    rep_sets = s.join(members.where(F.col("doc") == F.col("rep")).select("doc"), "doc", "left_semi")
+    sig = minhash_signatures(rep_sets, num_hashes)
     cand = lsh_candidates(sig, num_hashes, rows_per_band)
-    return exact_jaccard(cand, s).where(F.col("similarity") >= F.lit(threshold))
+    between = exact_jaccard(cand, rep_sets).where(F.col("similarity") >= F.lit(threshold))
+    ma = members.select(F.col("doc").alias("x"), F.col("rep").alias("a"))
+    mb = members.select(F.col("doc").alias("y"), F.col("rep").alias("b"))
+    expanded = between.join(ma, "a").join(mb, "b").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity")
+    copies = ma.join(mb, ma["a"] == mb["b"]).where(F.col("x") < F.col("y")).select(
+        F.col("x").alias("a"), F.col("y").alias("b"), F.lit(1.0).alias("similarity"))
+    return expanded.unionByName(copies)
