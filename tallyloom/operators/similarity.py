@@ -1,20 +1,27 @@
 """Near-duplicate documents by MinHash and banded locality-sensitive hashing.
 
-Signatures are ``num_hashes`` minima of seeded 64-bit hashes over each
-document's distinct words - one hash aggregate with map-side partial minima,
-so a huge document never lands in one task.  Documents sharing any band of
-``rows_per_band`` minima become candidates; every candidate pair is then
-verified with its exact Jaccard similarity (a join on words), so no pair
-below the threshold is returned and the reported similarity is exact.
+One hash aggregate over the distinct (document, word) rows gives, per
+document, its set size, a 128-bit set fingerprint and ``num_hashes`` MinHash
+minima; its map-side partial step keeps a huge document from landing in one
+task.  Each word's string is hashed once; the seeded hashes are hashes of
+that 64-bit value.
+
+Documents with identical sets (byte-identical copies, mostly) are collapsed
+to one representative by the fingerprint, so a family of k copies enters the
+band buckets once instead of producing k^2 candidates in every band.
+Representatives sharing any band of ``rows_per_band`` minima become
+candidates, and every candidate pair is verified with its exact Jaccard
+similarity (a join on words), so no pair below the threshold is returned and
+the reported similarity is exact.  Pairs are then expanded from
+representatives to every member, and members of one family pair with
+similarity 1.
+
+The sets, the per-document summaries and the candidates are each read
+several times, so each is checkpointed once to the shared folder rather than
+recomputed from the text on every use.
 
 With 100 hashes in 25 bands of 4, a pair with J = 0.85 becomes a candidate
 with probability 1 - (1 - 0.85^4)^25 > 0.999999.
-
-Documents with identical sets (byte-identical copies, mostly) are first
-collapsed to one representative by a 128-bit set fingerprint, so a family of
-k copies enters the band buckets once instead of producing k^2 candidates in
-every band; its own pairs (similarity 1) and its pairs with other documents
-are expanded from the representative's at the end.
 """
 
 from __future__ import annotations
@@ -22,10 +29,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.sources.storage import materialize
+
 
-def minhash_signatures(sets: DataFrame, num_hashes: int = 100, doc: str = "doc", word: str = "word") -> DataFrame:
-    """(doc, h0..h{n-1}): per-document minima of ``num_hashes`` seeded hashes of its words."""
-    return sets.groupBy(doc).agg(*[F.min(F.xxhash64(F.lit(i), F.col(word))).alias(f"h{i}") for i in range(num_hashes)])
+def set_summaries(sets: DataFrame, num_hashes: int = 100) -> DataFrame:
+    """(doc, n, f1, f2, h0..h{n-1}) from distinct (doc, word) rows: size, fingerprint and MinHash minima."""
+    h = sets.select("doc", F.xxhash64("word").alias("_h"))
+    return h.groupBy("doc").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor("_h").alias("f1"),
+        F.bit_xor(F.xxhash64(F.lit(-1), "_h")).alias("f2"),
+        *[F.min(F.xxhash64(F.lit(i), "_h")).alias(f"h{i}") for i in range(num_hashes)],
+    )
 
 
 def lsh_candidates(signatures: DataFrame, num_hashes: int = 100, rows_per_band: int = 4,
@@ -42,10 +57,9 @@ def lsh_candidates(signatures: DataFrame, num_hashes: int = 100, rows_per_band:
     return left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
-def exact_jaccard(pairs: DataFrame, sets: DataFrame, doc: str = "doc", word: str = "word") -> DataFrame:
-    """(a, b, similarity): |A and B| / |A or B| for each given pair."""
-    s = sets.select(F.col(doc).alias("d"), F.col(word).alias("w"))
-    sizes = s.groupBy("d").agg(F.count(F.lit(1)).alias("n"))
+def exact_jaccard(pairs: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(a, b, similarity): |A and B| / |A or B| for each given pair; ``sizes`` is (doc, n)."""
+    s = sets.select(F.col("doc").alias("d"), F.col("word").alias("w"))
     inter = (
         pairs.join(s.withColumnRenamed("d", "a"), "a")
         .join(s.withColumnRenamed("d", "b"), ["b", "w"])
@@ -53,35 +67,28 @@ def exact_jaccard(pairs: DataFrame, sets: DataFrame, doc: str = "doc", word: str
     )
     j = (
         pairs.join(inter, ["a", "b"], "left")
-        .join(sizes.select(F.col("d").alias("a"), F.col("n").alias("na")), "a")
-        .join(sizes.select(F.col("d").alias("b"), F.col("n").alias("nb")), "b")
+        .join(sizes.select(F.col("doc").alias("a"), F.col("n").alias("na")), "a")
+        .join(sizes.select(F.col("doc").alias("b"), F.col("n").alias("nb")), "b")
     )
     i = F.coalesce(F.col("i"), F.lit(0))
     return j.select("a", "b", (i / (F.col("na") + F.col("nb") - i)).cast("double").alias("similarity"))
 
 
-def identical_sets(sets: DataFrame, doc: str = "doc", word: str = "word") -> DataFrame:
-    """(doc, rep): each document with the smallest document whose set equals its own.
-
-    Sets are compared by size and two XOR-folded 64-bit hashes of their
-    distinct members (order-free, no overflow).
+def near_duplicates(sets: DataFrame, threshold: float = 0.85, min_size: int = 1, num_hashes: int = 100,
+                    rows_per_band: int = 4, doc: str = "doc", word: str = "word") -> DataFrame:
+    """(a, b, similarity) for pairs (a < b) of documents with at least ``min_size`` distinct words
+    whose exact Jaccard similarity is at least ``threshold``.  ``sets`` holds distinct (doc, word) rows.
     """
-    fp = sets.groupBy(doc).agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(F.col(word))).alias("_f1"),
-                               F.bit_xor(F.xxhash64(F.lit("second"), F.col(word))).alias("_f2"))
-    key = ["_n", "_f1", "_f2"]
-    reps = fp.groupBy(*key).agg(F.min(doc).alias("rep"))
-    return fp.join(reps, key).select(F.col(doc).alias("doc"), "rep")
-
-
-def near_duplicates(sets: DataFrame, threshold: float = 0.85, num_hashes: int = 100, rows_per_band: int = 4,
-                    doc: str = "doc", word: str = "word") -> DataFrame:
-    """(a, b, similarity) for pairs (a < b) whose exact Jaccard similarity is at least ``threshold``."""
-    s = sets.select(F.col(doc).alias("doc"), F.col(word).alias("word"))
-    members = identical_sets(s)
-    rep_sets = s.join(members.where(F.col("doc") == F.col("rep")).select("doc"), "doc", "left_semi")
-    sig = minhash_signatures(rep_sets, num_hashes)
-    cand = lsh_candidates(sig, num_hashes, rows_per_band)
-    between = exact_jaccard(cand, rep_sets).where(F.col("similarity") >= F.lit(threshold))
+    s = materialize(sets.select(F.col(doc).alias("doc"), F.col(word).alias("word")))
+    summ = materialize(set_summaries(s, num_hashes).where(F.col("n") >= min_size))
+    key = ["n", "f1", "f2"]
+    members = summ.select("doc", *key).join(
+        summ.groupBy(*key).agg(F.min("doc").alias("rep")), key).select("doc", "rep")
+    reps = summ.join(members.where(F.col("doc") == F.col("rep")).select("doc"), "doc", "left_semi")
+    cand = materialize(lsh_candidates(reps, num_hashes, rows_per_band))
+    cand_docs = cand.select(F.col("a").alias("doc")).unionByName(cand.select(F.col("b").alias("doc")))
+    cand_sets = s.join(cand_docs.distinct(), "doc", "left_semi")
+    between = exact_jaccard(cand, cand_sets, summ.select("doc", "n")).where(F.col("similarity") >= F.lit(threshold))
     ma = members.select(F.col("doc").alias("x"), F.col("rep").alias("a"))
     mb = members.select(F.col("doc").alias("y"), F.col("rep").alias("b"))
     expanded = between.join(ma, "a").join(mb, "b").select(

@@ -13,20 +13,22 @@ MIN_WORDS = 20
 THRESHOLD = 0.85
 
 
-def word_sets(spark: SparkSession, tables_dir: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc, word): distinct normalized tokens of each current page with at least ``min_words`` of them.
+def word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc, word): distinct normalized tokens of each current page.
 
     Sets ignore repeated deliveries, so lines are not de-duplicated first.
     """
     lines = lines_of_current_uploads(spark, tables_dir)
-    sets = lines.select(F.col("path").alias("doc"), F.explode(tokens(normalize("text"))).alias("word")).distinct()
-    big = sets.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_words)
-    return sets.join(big.select("doc"), "doc", "left_semi")
+    return lines.select(F.col("path").alias("doc"), F.explode(tokens(normalize("text"))).alias("word")).distinct()
 
 
-def near_duplicate_pages(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """(a, b, similarity) for page pairs (a before b in UTF-8 bytes) with Jaccard similarity >= threshold."""
-    return near_duplicates(word_sets(spark, tables_dir), threshold)
+def near_duplicate_pages(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD,
+                         min_words: int = MIN_WORDS) -> DataFrame:
+    """(a, b, similarity) for page pairs (a before b in UTF-8 bytes) with Jaccard similarity >= threshold.
+
+    Pages with fewer than ``min_words`` distinct normalized tokens are left out.
+    """
+    return near_duplicates(word_sets(spark, tables_dir), threshold, min_words)
 
 
 NEAR_DUPLICATE_PAGES_SQL = with_sql(CORPUS_SQL) + r""",
