@@ -25,7 +25,8 @@ def components(edges: DataFrame, doc: str = "doc", key: str = "key", max_rounds:
     Runs until no label changes.  ``max_rounds`` is a guard only: reaching it
     raises rather than returning labels that have not converged.
     """
-    e = edges.select(F.col(doc).alias("doc"), F.col(key).alias("key")).distinct()
+    # the edges are read in every round: compute them once
+    e = materialize(edges.select(F.col(doc).alias("doc"), F.col(key).alias("key")).distinct())
     labels = e.select("doc").distinct().withColumn("label", F.col("doc"))
     rounds = 0
     while True:
