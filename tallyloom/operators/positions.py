@@ -36,18 +36,24 @@ def positions(df: DataFrame, group: str, order: str, out: str = "pos") -> DataFr
     )
 
 
+def line_hashes(text: str = "text") -> list:
+    """Two independent 64-bit hashes of a line's text (``_h1``, ``_h2``); NULL hashes apart from every string."""
+    t = F.col(text)
+    return [F.xxhash64(t.isNull(), t).alias("_h1"), F.xxhash64(F.lit("second"), t.isNull(), t).alias("_h2")]
+
+
 def content_fingerprints(lines: DataFrame, doc: str = "path", order: str = "byte_offset",
                          text: str = "text") -> DataFrame:
     """(doc, n_lines, fp1, fp2): an order-sensitive 128-bit fingerprint of each document's lines.
 
-    Each line contributes hashes of (position, text); NULL text hashes apart
-    from every string.  XOR is order-free and cannot overflow, and positions
-    are unique, so equal documents get equal fingerprints.
+    Each line contributes hashes of (position, text); XOR is order-free and
+    cannot overflow, and positions are unique, so equal documents get equal
+    fingerprints.  ``lines`` may carry ``_h1`` and ``_h2`` from
+    :func:`line_hashes` instead of the text, so that callers can hash before
+    they shuffle.
     """
-    h = lines.select(doc, order,
-                     F.xxhash64(F.col(text).isNull(), F.col(text)).alias("_h1"),
-                     F.xxhash64(F.lit("second"), F.col(text).isNull(), F.col(text)).alias("_h2"))
-    p = positions(h, doc, order)
+    h = lines if "_h1" in lines.columns else lines.select(doc, order, *line_hashes(text))
+    p = positions(h.select(doc, order, "_h1", "_h2"), doc, order)
     return p.groupBy(doc).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.bit_xor(F.xxhash64("pos", "_h1")).alias("fp1"),

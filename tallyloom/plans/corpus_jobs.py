@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import base_name, is_hidden
 from tallyloom.operators.families import components
-from tallyloom.operators.positions import content_fingerprints
+from tallyloom.operators.positions import content_fingerprints, line_hashes
 from tallyloom.operators.strings import join_sorted
-from tallyloom.plans.common import CORPUS_SQL, current_corpus, with_sql
-from tallyloom.sources.corpus import LINE_COLUMNS, current_uploads, dedupe_lines as _dedupe, orphan_lines as _orphans
-from tallyloom.sources.storage import fresh_path
+from tallyloom.plans.common import CORPUS_SQL, current_corpus, lines_of_current_uploads, with_sql
+from tallyloom.sources.corpus import (
+    LINE_COLUMNS, current_uploads, dedupe_lines as _dedupe, once_per_line, orphan_lines as _orphans,
+)
+from tallyloom.sources.storage import fresh_path, materialize
 from tallyloom.sources.tables import Tables
 
 
@@ -137,13 +139,25 @@ SELECT path, count(*) AS n_uploads, arg_max(upload_id, (uploaded_at, upload_id))
 FROM u GROUP BY path"""
 
 
+def page_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, n_lines, fp1, fp2) per current page.
+
+    Lines are hashed where they are read; repeated deliveries are then removed
+    from the hashed rows, so the text itself is never shuffled.
+    """
+    lines = lines_of_current_uploads(spark, tables_dir)
+    hashed = once_per_line(lines.select("line_id", "path", "byte_offset", *line_hashes("text")))
+    return content_fingerprints(hashed)
+
+
 def exact_duplicate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(paths, n_paths, n_lines) for groups of current pages with identical content line for line.
 
     Content is compared by a 128-bit fingerprint of (position, text) pairs;
     positions come from byte_offset order (see ``content_fingerprints``).
     """
-    fp = content_fingerprints(current_corpus(spark, tables_dir).select("path", "byte_offset", "text"))
+    # one row per page, read three times below: computed once
+    fp = materialize(page_fingerprints(spark, tables_dir))
     key = ["n_lines", "fp1", "fp2"]
     sizes = fp.groupBy(*key).agg(F.count(F.lit(1)).alias("n_paths")).where(F.col("n_paths") >= 2)
     members = fp.join(sizes.select(*key), key, "left_semi")
@@ -162,7 +176,7 @@ FROM content GROUP BY body HAVING count(*) >= 2"""
 
 def copy_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, family, family_size): pages linked by equal base names or identical content, transitively."""
-    fp = content_fingerprints(current_corpus(spark, tables_dir).select("path", "byte_offset", "text"))
+    fp = page_fingerprints(spark, tables_dir)
     by_name = fp.select(F.col("path").alias("doc"), F.concat(F.lit("n:"), base_name("path")).alias("key"))
     by_body = fp.select(F.col("path").alias("doc"), F.concat_ws(
         ":", F.lit("c"), F.col("n_lines").cast("string"), F.col("fp1").cast("string"),
