@@ -22,7 +22,7 @@ def _write_files(folder, docs):
 @pytest.fixture(scope="module")
 def text_dir(tmp_path_factory):
     root = str(tmp_path_factory.mktemp("textfiles"))
-    # one folder of pages, as the reference's jobs read them; names with + and % must survive decoding
+    # made-up pages, one file each in one folder; names with + and % must survive decoding
     docs = {os.path.basename(p): t for p, t in GOLDEN.items()}
     docs["a+b (100%)"] = "sports politics sports\n"
     _write_files(root, docs)
