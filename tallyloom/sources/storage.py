@@ -38,6 +38,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Reliable checkpoint of ``df`` in the shared folder (never a local one); cuts lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """Write ``df`` once as a Parquet table in the shared folder and return it read back.
+
+    Cuts lineage like a reliable checkpoint, and survives the loss of any
+    executor; Parquet is columnar and compressed, so it writes and reads
+    faster than serialized checkpoint blocks.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
