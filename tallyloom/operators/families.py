@@ -7,7 +7,7 @@ map-side partial minima, so a key shared by a third of all documents costs
 one row per task, never a gathered group.  Each round then jumps every label
 to its own label's label (a label is a document of the same component), so a
 long chain of documents converges in far fewer rounds than its length.
-Every round is checkpointed to the shared checkpoint folder, so lineage stays
+Every round's labels are written as a table in the shared folder, so lineage stays
 short and a lost executor only recomputes the last round.
 """
 

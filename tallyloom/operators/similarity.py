@@ -19,7 +19,7 @@ representatives to every member, and members of one family pair with
 similarity 1.
 
 The sets, the per-document summaries and the candidates are each read
-several times, so each is checkpointed once to the shared folder rather than
+several times, so each is written once as a table in the shared folder rather than
 recomputed from the text on every use.
 
 Band shape: 160 hashes in 20 bands of 8.  A pair becomes a candidate with
