@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import normalize, tokens
 from tallyloom.operators.similarity import near_duplicates
 from tallyloom.plans.common import CORPUS_SQL, NORMALIZE_SQL, lines_of_current_uploads, with_sql
+from tallyloom.sources.corpus import current_uploads
+from tallyloom.sources.tables import Tables
 
 MIN_WORDS = 20
 THRESHOLD = 0.85
 
 
 def word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(doc, word): distinct normalized tokens of each current page.
+    """(doc, word): distinct normalized tokens of each current page, the page named by its upload_id.
 
-    Sets ignore repeated deliveries, so lines are not de-duplicated first.
+    Each current page has exactly one upload, so the numeric id stands for the
+    path while sets are built and compared (cheaper to hash and shuffle than
+    the path).  Sets ignore repeated deliveries, so lines are not
+    de-duplicated first.
     """
     lines = lines_of_current_uploads(spark, tables_dir)
-    return lines.select(F.col("path").alias("doc"), F.explode(tokens(normalize("text"))).alias("word")).distinct()
+    return lines.select(F.col("upload_id").alias("doc"), F.explode(tokens(normalize("text"))).alias("word")).distinct()
 
 
 def near_duplicate_pages(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD,
@@ -28,7 +33,12 @@ def near_duplicate_pages(spark: SparkSession, tables_dir: str, threshold: float
 
     Pages with fewer than ``min_words`` distinct normalized tokens are left out.
     """
-    return near_duplicates(word_sets(spark, tables_dir), threshold, min_words)
+    pairs = near_duplicates(word_sets(spark, tables_dir), threshold, min_words)
+    paths = current_uploads(Tables(spark, tables_dir).uploads).select("upload_id", "path")
+    pa = paths.select(F.col("upload_id").alias("a"), F.col("path").alias("pa"))
+    pb = paths.select(F.col("upload_id").alias("b"), F.col("path").alias("pb"))
+    return pairs.join(pa, "a").join(pb, "b").select(
+        F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"), "similarity")
 
 
 NEAR_DUPLICATE_PAGES_SQL = with_sql(CORPUS_SQL) + r""",
