@@ -60,7 +60,12 @@ class _Refreshing:
         self.checkpoint = f"{out}/_checkpoint"
 
     def batch(self, changed: DataFrame, batch_id: int) -> None:
-        self.report.write(self.derive(self.state.upsert(changed, batch_id)), batch_id)
+        # the changed rows are read twice by the upsert: keep them rather than rerun the batch
+        changed = changed.persist()
+        try:
+            self.report.write(self.derive(self.state.upsert(changed, batch_id)), batch_id)
+        finally:
+            changed.unpersist()
 
     def run(self, stream: DataFrame, name: str) -> DataFrame:
         run_available_now(stream, self.checkpoint, self.batch, "update", name)
