@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.keywords import REFERENCE_KEYWORDS, validated
-from tallyloom.functions.text import keyword_hits, normalize, tokens
-from tallyloom.operators.counts import dense_counts, keyword_profile, sparse_counts
+from tallyloom.functions.text import keyword_hits, keyword_mention, normalize, tokens
+from tallyloom.operators.counts import dense_counts, keyword_profile, line_keyword_counts, sparse_counts
 from tallyloom.operators.ranking import (
     dominant_keyword as _dominant, dominant_keyword_strict as _strict, keyword_precedence as _precedence,
     rank_keywords as _rank, ranking_signature as _signature, tied_documents as _tied,
@@ -360,3 +360,53 @@ lab AS (SELECT path, lower(trim(topic)) AS topic, labeled_at, label_id FROM page
 latest AS (SELECT path, arg_max(topic, (labeled_at, label_id)) AS topic FROM lab GROUP BY path),
 dom AS (SELECT doc_id AS path, word FROM rnk WHERE pos = 1)
 SELECT l.topic, d.word, count(*) AS n_docs FROM latest l LEFT JOIN dom d USING (path) GROUP BY ALL"""
+
+
+def keyword_cooccurrence(spark: SparkSession, tables_dir: str, list_id: int = 1) -> DataFrame:
+    """(a, b, n_docs, n_lines) for every pair of listed keywords, a listed before b, zeros included.
+
+    n_docs counts pages where both occur, n_lines lines (once per line_id)
+    where both occur, as whole tokens.  Both come from rows already reduced to
+    one count per keyword: the page profile, and per-line counts de-duplicated
+    by line_id; each pair is then one conditional sum in a single aggregate.
+    """
+    words = keywords(spark, tables_dir, list_id)
+    pairs = [(i, j) for i in range(len(words)) for j in range(i + 1, len(words))]
+    prof = keyword_profile(_lines(spark, tables_dir), words)
+    lines = _lines(spark, tables_dir)
+    per_line = once_per_line(lines.where(keyword_mention("text", words)).select(
+        "line_id", F.array(*line_keyword_counts("text", words)).alias("counts")))
+
+    def both(i, j):
+        c = F.col("counts")
+        return F.sum(F.when((c[i] > 0) & (c[j] > 0), 1).otherwise(0)).cast("bigint")
+
+    names = [F.struct(F.lit(words[i]).alias("a"), F.lit(words[j]).alias("b")) for i, j in pairs]
+
+    def per_pair(df, out):
+        # one row per pair from a one-row aggregate, with the other count zero
+        sums = df.agg(*[both(i, j).alias(f"_n{k}") for k, (i, j) in enumerate(pairs)])
+        rows = sums.select(F.explode(F.array(*[F.struct(names[k].alias("p"), F.col(f"_n{k}").alias("n"))
+                                                 for k in range(len(pairs))])).alias("_z"))
+        other = "n_lines" if out == "n_docs" else "n_docs"
+        return rows.select(F.col("_z.p.a").alias("a"), F.col("_z.p.b").alias("b"),
+                           F.coalesce("_z.n", F.lit(0)).cast("bigint").alias(out),
+                           F.lit(0).cast("bigint").alias(other))
+
+    if not pairs:
+        return spark.createDataFrame([], "a string, b string, n_docs bigint, n_lines bigint")
+    both_counts = per_pair(prof, "n_docs").unionByName(per_pair(per_line, "n_lines"))
+    return both_counts.groupBy("a", "b").agg(F.sum("n_docs").cast("bigint").alias("n_docs"),
+                                             F.sum("n_lines").cast("bigint").alias("n_lines"))
+
+
+KEYWORD_COOCCURRENCE_SQL = with_sql(CORPUS_SQL, KEYWORDS_SQL, TOKENS_SQL) + r""",
+lk AS (SELECT DISTINCT line_id, doc_id, word FROM tok JOIN kw USING (word)),
+dk AS (SELECT DISTINCT doc_id, word FROM lk),
+pairs AS (SELECT x.word AS a, y.word AS b FROM kw x JOIN kw y ON x.prio < y.prio),
+d AS (SELECT p.a, p.b, count(*) AS n FROM pairs p JOIN dk x ON x.word = p.a
+      JOIN dk y ON y.word = p.b AND y.doc_id = x.doc_id GROUP BY ALL),
+l AS (SELECT p.a, p.b, count(*) AS n FROM pairs p JOIN lk x ON x.word = p.a
+      JOIN lk y ON y.word = p.b AND y.line_id = x.line_id GROUP BY ALL)
+SELECT p.a, p.b, coalesce(d.n, 0) AS n_docs, coalesce(l.n, 0) AS n_lines
+FROM pairs p LEFT JOIN d USING (a, b) LEFT JOIN l USING (a, b)"""

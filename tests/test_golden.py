@@ -210,3 +210,10 @@ def test_components_on_a_long_chain(spark):
     got = dict(components(spark.createDataFrame(edges, "doc string, key string")).collect())
     assert all(got[f"d{i:02d}"] == "d00" for i in range(60))
     assert got["x1"] == got["x2"] == "x1"
+
+
+def test_keyword_cooccurrence(spark, golden):
+    # pages and lines holding both keywords of each pair; Delta's variants do not match raw tokens
+    assert rows(keyword_tables.keyword_cooccurrence(spark, golden)) == [
+        ("agriculture", "education", 1, 1), ("agriculture", "politics", 1, 1), ("agriculture", "sports", 1, 1),
+        ("education", "sports", 3, 2), ("politics", "education", 4, 6), ("politics", "sports", 3, 3)]
