@@ -72,3 +72,14 @@ def test_exit_status(spark, text_dir, tmp_path):
     assert cli.main(["dominance_report", folder, str(tmp_path / "x"), "--keywords", "sports,sports"]) == 1
     assert cli.main(["no_such_job", folder, str(tmp_path / "y")]) == 2
     assert cli.main(["word_count", str(tmp_path / "missing"), str(tmp_path / "z")]) == 3
+
+
+def test_text_file_names_are_decoded(spark, tmp_path):
+    # made-up files whose names need percent-decoding, plus hidden files the reader must skip
+    names = ["New Tessary", "a+b (100%)", "Ρόδος & Κως.html", "_SUCCESS", ".x.crc"]
+    _write_files(str(tmp_path), {n: f"line of {i}\nsecond\r\n" for i, n in enumerate(names)})
+    from tallyloom.sources.textfiles import read_text_files
+    got = read_text_files(spark, str(tmp_path)).collect()
+    base = sorted({r.path.rsplit("/", 1)[1] for r in got})
+    assert base == sorted(names[:3])
+    assert len(got) == 6 and {r.text for r in got} >= {"second", "line of 0"}
