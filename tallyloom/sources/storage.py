@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,14 +37,32 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/tallyloom/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+_made: dict[int, str] = {}
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and return it read back.
 
     Cuts lineage like a reliable checkpoint, and survives the loss of any
     executor; Parquet is columnar and compressed, so it writes and reads
-    faster than serialized checkpoint blocks.
+    faster than serialized checkpoint blocks.  :func:`discard` removes the
+    table once nothing reads it any more.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "stage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _made[id(table)] = path
+    table._stage_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` wrote in this process; other DataFrames are left alone."""
+    for table in tables:
+        path = getattr(table, "_stage_path", None)
+        if path is None or _made.pop(id(table), None) != path:
+            continue
+        jvm = table.sparkSession._jvm
+        where = jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(where, True)
