@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm.buffers import text_bytes
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 _JOINED = 64
 
 
@@ -43,7 +43,7 @@ class Encoder:
         """(ids of all texts in a row, each followed by ``end_id``; where each text starts, the end at last)."""
         data, starts = text_bytes(texts)
         cuts = _cuts(data, starts)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        pieces = _encoded(data, cuts)
         order = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()] if len(cuts) > 1 else np.zeros(0, int)
         ends = np.asarray(self.ends)
         lengths = ends[order + 1] - ends[order]
@@ -90,6 +90,16 @@ class Encoder:
             self.ends.append(base + int(end))
 
 
+def pieces_of(data: np.ndarray, starts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """(all pieces of the texts as a dictionary array, index of each piece's text)."""
+    cuts = _cuts(data, starts)
+    return _encoded(data, cuts), np.searchsorted(starts, cuts[:-1], side="right") - 1
+
+
+def _encoded(data: np.ndarray, cuts: np.ndarray) -> pa.DictionaryArray:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+
+
 def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Where pieces start, and the end: at each text, and before spaces and line feeds after a sure non-space."""
     gap = (data == 32) | (data == 10)
