@@ -9,10 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.line_overlap import remove_shared_lines
 from tallyloom.llm.mixing import mix_sources
 from tallyloom.llm.near_duplicates import Signatures, near_duplicates
+from tallyloom.llm.neighbours import nearest
 from tallyloom.llm.packing import pack
 from tallyloom.llm.quality import COUNTS, judge, measure
+from tallyloom.llm.surrogates import replace_personal_data
 from tallyloom.llm.token_files import read_token_files, write_token_files
 from tallyloom.llm.toxicity import score, train
 from tallyloom.sources.storage import fresh_path, materialize
@@ -74,3 +77,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     scored = score(docs, train(docs, labels.where(fold != 0)))
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced; the key comes from the setting ``spark.tallyloom.surrogateKey``."""
+    key = spark.conf.get("spark.tallyloom.surrogateKey", "not a secret")
+    return replace_personal_data(read_table(spark, tables_dir, "documents"), key)
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document holds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_shared_lines(docs)
