@@ -15,6 +15,7 @@ from tallyloom.llm.near_duplicates import Signatures, near_duplicates
 from tallyloom.llm.neighbours import nearest
 from tallyloom.llm.packing import pack
 from tallyloom.llm.quality import COUNTS, judge, measure
+from tallyloom.llm.repeats import remove_repeats
 from tallyloom.llm.surrogates import replace_personal_data
 from tallyloom.llm.token_files import read_token_files, write_token_files
 from tallyloom.llm.toxicity import score, train
@@ -95,3 +96,9 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     """All documents without the passages that an earlier document holds."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_shared_lines(docs)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere too: sizes and a checksum."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
