@@ -30,7 +30,7 @@ PUNCT_CHARS = "_|$#<>^=[]*/\\,;.-:()?!\"'"
 PUNCT = r"[_|$#<>^=\[\]*/\\,;.\-:()?!\"']"
 
 # Lines made only of these characters are blank.
-BLANK = r"^[ \t\f]*$"
+BLANK = r"\A[ \t\f]*\z"
 
 
 def as_col(c: str | Column) -> Column:

@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.sources.storage import materialize
+
 
 def positions(df: DataFrame, group: str, order: str, out: str = "pos") -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``group`` ordered by ``order``.
 
-    (group, order) must be unique.  Cost: one range exchange of ``df`` plus a
+    (group, order) must be unique.  Cost: one range exchange and one saved copy of ``df`` plus a
     per-chunk table of at most (partitions x groups-per-partition) rows.
     """
-    r = (
+    # Saved once: range bounds are sampled, so a second evaluation could cut the partitions elsewhere.
+    r = materialize(
         df.repartitionByRange(F.col(group), F.col(order))
         .sortWithinPartitions(group, order)
         .withColumn("_pid", F.spark_partition_id())

@@ -1,7 +1,7 @@
 """Approximate corpus statistics that stay cheap at any size.
 
-* vocabulary size: HyperLogLog++ (``approx_count_distinct``), relative
-  standard deviation 0.5%; distinct counts ignore repeated deliveries, so no
+* vocabulary size: a HyperLogLog sketch of 2**16 registers, relative
+  standard deviation 0.4%; distinct counts ignore repeated deliveries, so no
   de-duplication shuffle is needed;
 * per-directory vocabulary: the same sketch per group;
 * document length quantiles: ``percentile_approx`` with rank error 1/10000;
@@ -19,7 +19,7 @@ from tallyloom.plans.common import current_corpus, lines_of_current_uploads
 from tallyloom.sources.corpus import current_uploads
 from tallyloom.sources.tables import Tables
 
-RSD = 0.005
+HLL_BITS = 16
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
@@ -27,14 +27,14 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(n_words): estimated number of distinct normalized tokens."""
     lines = lines_of_current_uploads(spark, tables_dir)
     words = lines.select(F.explode(tokens(normalize("text"))).alias("word"))
-    return words.agg(F.approx_count_distinct("word", RSD).cast("double").alias("n_words"))
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_BITS)).cast("double").alias("n_words"))
 
 
 def approx_distinct_words_per_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(dir, n_words): estimated distinct normalized tokens of each directory with a token."""
     lines = lines_of_current_uploads(spark, tables_dir)
     words = lines.select(directory("path").alias("dir"), F.explode(tokens(normalize("text"))).alias("word"))
-    return words.groupBy("dir").agg(F.approx_count_distinct("word", RSD).cast("double").alias("n_words"))
+    return words.groupBy("dir").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_BITS)).cast("double").alias("n_words"))
 
 
 def document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,19 +18,29 @@ from tallyloom.operators.counts import keyword_profile, sparse_counts
 from tallyloom.operators.ranking import dominant_keyword
 from tallyloom.plans.common import CORPUS_SQL, KEYWORDS_SQL, TOKENS_SQL, keywords, with_sql
 from tallyloom.sources.corpus import current_uploads
-from tallyloom.sources.storage import fresh_path, materialize
+from tallyloom.sources.storage import discard, fresh_path, materialize
 from tallyloom.sources.tables import Tables
+from tallyloom.streaming.state import VersionedTable, finished_versions
 
-VERSION_COLUMNS = "path string, upload_id bigint, uploaded_at timestamp"
+VERSION_COLUMNS = "path string, upload_id bigint, uploaded_at timestamp, n_lines bigint"
 COUNT_COLUMNS = "doc_id string, word string, n bigint, upload_id bigint"
 LABEL_COLUMNS = "doc_id string, word string, upload_id bigint"
 
 
-def merge_versions(versions: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New (path, upload_id, uploaded_at) versions and the paths whose current upload changed."""
+def merge_versions(versions: DataFrame, batch: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New versions, and the (path, upload_id) to recount.
+
+    A path is recounted when its current upload changed, or when lines of that
+    upload arrived since it was counted.
+    """
     rows = batch.where(~is_hidden("path")).select("path", "upload_id", "uploaded_at")
-    merged = current_uploads(versions.unionByName(rows), skip_hidden=False)
-    changed = merged.join(versions, ["path", "upload_id"], "left_anti").select("path", "upload_id")
+    current = current_uploads(versions.select(rows.columns).unionByName(rows), skip_hidden=False)
+    arrived = lines.select("upload_id", "line_id").distinct().groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    counted = versions.select("path", "upload_id", F.col("n_lines").alias("_counted"))
+    merged = current.join(arrived, "upload_id", "left").join(counted, ["path", "upload_id"], "left")
+    # Lines that a later batch no longer brings stay counted.
+    changed = merged.where(F.col("_counted").isNull() | (F.col("n_lines") > F.col("_counted"))).select("path", "upload_id")
+    merged = merged.select("path", "upload_id", "uploaded_at", F.greatest("n_lines", "_counted", F.lit(0)).alias("n_lines"))
     return merged, changed
 
 
@@ -56,20 +66,22 @@ def _apply(spark, tables_dir, state_dir, kind, list_id):
     t = Tables(spark, tables_dir)
     words = keywords(spark, tables_dir, list_id)
     state_dir = state_dir or fresh_path(spark, f"upsert_{kind}")
-    versions = spark.createDataFrame([], VERSION_COLUMNS)
-    table = spark.createDataFrame([], COUNT_COLUMNS if kind == "counts" else LABEL_COLUMNS)
-    merged, changed = merge_versions(versions, t.uploads)
-    changed = materialize(changed)
+    table = VersionedTable(spark, f"{state_dir}/table", COUNT_COLUMNS if kind == "counts" else LABEL_COLUMNS)
+    versions = VersionedTable(spark, f"{state_dir}/versions", VERSION_COLUMNS)
+    # The versions are written last, so a run that broke off is repeated from the state before it.
+    number = max([0, *finished_versions(spark, versions.root)]) + 1
+    merged, changed = merge_versions(versions.before(number), t.uploads, t.page_lines)
+    merged, changed = materialize(merged), materialize(changed)
     step = upsert_counts if kind == "counts" else upsert_labels
-    out = step(table, changed, t.page_lines, words)
-    out.write.mode("overwrite").parquet(f"{state_dir}/table")
-    merged.write.mode("overwrite").parquet(f"{state_dir}/versions")
-    return spark.read.parquet(f"{state_dir}/table")
+    table.write(step(table.before(number), changed, t.page_lines, words), number)
+    versions.write(merged, number)
+    discard(merged, changed)
+    return table.latest()
 
 
 def upsert_keyword_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                           list_id: int = 1) -> DataFrame:
-    """(doc_id, word, n, upload_id) after merging the whole listing into an empty per-page table."""
+    """(doc_id, word, n, upload_id) after merging the listing into the per-page table kept in ``state_dir`` (a fresh one by default)."""
     return _apply(spark, tables_dir, state_dir, "counts", list_id)
 
 
@@ -80,7 +92,7 @@ FROM tok t JOIN kw USING (word) JOIN kept k USING (line_id) GROUP BY t.doc_id, t
 
 def upsert_dominant_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                            list_id: int = 1) -> DataFrame:
-    """(doc_id, word, upload_id) after merging the whole listing into an empty winner table."""
+    """(doc_id, word, upload_id) after merging the listing into the winner table kept in ``state_dir`` (a fresh one by default)."""
     return _apply(spark, tables_dir, state_dir, "labels", list_id)
 
 

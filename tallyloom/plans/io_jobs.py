@@ -35,7 +35,7 @@ WRITE_KEY_VALUE_SQL = with_sql(CORPUS_SQL, KEYWORDS_SQL, TOKENS_SQL, RANKS_SQL)
 def overwrite_output(spark: SparkSession, tables_dir: str, path: str | None = None, list_id: int = 1) -> DataFrame:
     """Write ranking signatures to ``path``, rerun the same-ranking report onto it, read back (key, value)."""
     path = path or fresh_path(spark, "overwrite_output")
-    _write_kv(keyword_tables.ranking_signature(spark, tables_dir, list_id), "doc_id", "ranking", path)
+    _write_kv(keyword_tables.ranking_signature(spark, tables_dir, list_id), "doc_id", "ranking", path, mode="overwrite")
     _write_kv(reports.same_ranking_report(spark, tables_dir, list_id), "ranking", "docs", path, mode="overwrite")
     return read_key_value_files(spark, path)
 

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.keywords import list_validation
-from tallyloom.functions.text import keyword_hits
+from tallyloom.functions.text import tokens
 from tallyloom.plans.common import CORPUS_SQL, TOKENS_SQL, lines_of_current_uploads, with_sql
 from tallyloom.sources.corpus import docs_by_path, once_per_line
 from tallyloom.sources.tables import Tables
 
-# Keyword entries above this many are not broadcast; the join shuffles instead.
-BROADCAST_ENTRIES = 100_000
-
 
 def keyword_list_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(list_id, valid, reason, normalized_valid) for every keyword list."""
@@ -53,30 +50,16 @@ def dominance_all_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dominance_all_lists_with_skipped(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The all-lists report and (list_id, reason) of the lists skipped as invalid.
 
-    Lines are scanned once for the union of all valid keywords; each hit is
-    then joined to the lists holding it.  The keyword table is broadcast only
-    after its size is checked.
+    Tokens are joined to the keyword table before they are counted, and Spark
+    chooses the join by that table's size.
     """
     t = Tables(spark, tables_dir)
     lists = t.keyword_lists
-    entries = valid_list_entries(lists)
+    kw = valid_list_entries(lists)
     skipped = list_validation(lists).where(~F.col("valid")).select("list_id", "reason")
-    n_entries = entries.count()
-    union = [r["word"] for r in entries.select("word").distinct().collect()] if n_entries <= BROADCAST_ENTRIES else None
     lines = docs_by_path(lines_of_current_uploads(spark, tables_dir))
-    if union:
-        hits = lines.select("line_id", "doc_id", keyword_hits("text", union).alias("_h")).where(F.size("_h") > 0)
-        tok = once_per_line(hits).select("doc_id", F.explode("_h").alias("word"))
-        kw = F.broadcast(entries)
-    else:
-        from tallyloom.functions.text import tokens
-
-        tok = once_per_line(lines.select("line_id", "doc_id", tokens("text").alias("_t"))).select(
-            "doc_id", F.explode("_t").alias("word"))
-        kw = entries
-    if union is not None and not union:
-        empty = spark.createDataFrame([], "list_id bigint, word string, n_docs bigint")
-        return empty, skipped
+    tok = once_per_line(lines.select("line_id", "doc_id", tokens("text").alias("_t"))).select(
+        "doc_id", F.explode("_t").alias("word")).join(kw.select("word").distinct(), "word", "left_semi")
     counts = tok.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
     per_list = counts.join(kw, "word")
     dom = per_list.groupBy("list_id", "doc_id").agg(

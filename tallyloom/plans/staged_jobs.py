@@ -16,7 +16,7 @@ from tallyloom.sources.keyvalue import parse_key_value
 from tallyloom.sources.tables import Tables
 
 # Java regex for a blank line: empty or only white space (space, TAB, LF, VT, FF, CR).
-BLANK_LINE = r"^[ \t\n\u000B\f\r]*$"
+BLANK_LINE = r"\A[ \t\n\u000B\f\r]*\z"
 
 
 def visible_runs(runs: DataFrame) -> DataFrame:

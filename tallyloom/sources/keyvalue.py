@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.sources.storage import discard, materialize
+
 
 class UnwritableResult(ValueError):
     """Raised before anything is written when a row cannot round-trip."""
@@ -42,11 +44,11 @@ def write_key_value(df: DataFrame, key: str, value: str, path: str, *, mode: str
 
     ``mode='errorifexists'`` (default) fails if the path exists; ``'overwrite'``
     replaces every earlier file there.  ``single_file`` writes one part file,
-    ordered by the UTF-8 bytes of the key when ``sort`` is set.  Rows are
-    checked first, so a refused result writes nothing.
+    ordered by the UTF-8 bytes of the key when ``sort`` is set.  The
+    result is computed once and checked first, so a refused one writes nothing.
     """
+    out = df = materialize(df.select(key, value))
     check_writable(df, key, value)
-    out = df
     if single_file:
         out = out.repartition(1)
         if sort:
@@ -54,6 +56,7 @@ def write_key_value(df: DataFrame, key: str, value: str, path: str, *, mode: str
     elif sort:
         out = out.orderBy(F.col(key))
     key_value_lines(out, key, value).write.mode(mode).text(path)
+    discard(df)
 
 
 def parse_key_value(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -65,7 +68,7 @@ def parse_key_value(lines: DataFrame, line: str = "line") -> DataFrame:
     l = F.col(line)
     pos = F.instr(l, "\t")
     status = (
-        F.when(l.isNull() | l.rlike(r"^\s*$"), F.lit("blank"))
+        F.when(l.isNull() | l.rlike(r"\A\s*\z"), F.lit("blank"))
         .when(pos == 0, F.lit("no_tab"))
         .otherwise(F.lit("ok"))
     )
