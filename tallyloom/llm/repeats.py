@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.buffers import _BYTE_VALUES, _MULTIPLIER, mix, powers, slices, text_bytes
@@ -42,14 +42,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 5000, group_
         {"id": F.coalesce("doc_id", F.lit(-(2**63))), "h": F.xxhash64("text")})
     stretches = materialize(keyed.where(F.octet_length("text") >= length).mapInArrow(
         lambda batches: _stretches(batches, length), "id long, h long, first long, n long, place long, short long, whole long"))
-    shared = stretches.groupBy("short").agg(
-        F.count(F.lit(1)).alias("held"), (F.min("whole") != F.max("whole")).alias("differ")).where("held > 1")
-    alike = Window.partitionBy("short", "whole")
-    met = materialize(stretches.join(shared, "short").withColumns({
-        "copies": F.count(F.lit(1)).over(alike), "turn": F.row_number().over(alike.orderBy("id", "h", "first"))}))
-    repeated = met.where("copies > 1").select("id", "h", F.col("first").alias("begin"), (F.col("first") + F.col("n") - 1 + length).alias("end"))
+    # Copies of a stretch are counted before they are dealt out, so a passage in a third of all texts is one row per task.
+    kinds = materialize(stretches.groupBy("short", "whole").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "h", "first", "n", "place")).alias("one")))
+    twice = kinds.where("copies > 1").select("short", "whole")
+    repeated = stretches.join(twice, ["short", "whole"]).select(
+        "id", "h", F.col("first").alias("begin"), (F.col("first") + F.col("n") - 1 + length).alias("end"))
     # One of each kind of stretch is enough for the others to compare with.
-    open_ = met.where("differ and turn = 1")
+    shared = kinds.groupBy("short").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    open_ = kinds.join(shared, "short").select("short", "copies", "held", "one.*")
     wanted = open_.groupBy("id", "h").agg(F.collect_list(F.struct(
         "short", "first", "n", "place", (F.col("copies") == 1).alias("open"), (F.col("held") > crowd).alias("crowded"))).alias("wanted"))
     cut = materialize(keyed.select("id", "h", "text").join(wanted, ["id", "h"]).mapInArrow(
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 5000, group_
     counted = windows.where("open").join(often, ["a", "b"]).select("id", "h", "begin", (F.col("begin") + length).alias("end"))
     spans = repeated.union(sorted_).union(counted).groupBy("id", "h").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     spans = materialize(spans)
-    discard(stretches, met, cut)
+    discard(stretches, kinds, cut)
     return keyed.join(spans, ["id", "h"], "left").select("doc_id", "text", "spans").mapInArrow(
         _remaining, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
