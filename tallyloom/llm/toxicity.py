@@ -10,6 +10,7 @@ texts.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -43,12 +44,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, feature
     rows = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long"), "toxic")
     rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    found = docs.where("text is not null").select(F.col("doc_id").cast("long"), words.alias("words")).join(rows, "doc_id")
+    found = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.concat_ws(" ", words).alias("words")).join(rows, "doc_id")
     seen = sorted(found.collect(), key=lambda r: (r["doc_id"], r["toxic"], r["words"]))
-    holders: dict[str, list[int]] = defaultdict(list)
-    for i, row in enumerate(seen):
-        for stem in set().union(*map(stems, row["words"])):
-            holders[stem].append(i)
+    holders = _holders([r["words"] for r in seen])
     toxic = np.array([r["toxic"] == 1 for r in seen], dtype=bool)
     voters = _voters(holders, toxic)
     votes = _matrix(holders, voters, len(seen))
@@ -56,13 +54,27 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, feature
     return _classifier(holders, voters, posterior, features)
 
 
-def _voters(holders: dict[str, list[int]], toxic: np.ndarray, cover: int = 3) -> list[str]:
+def _holders(texts: list[str], slots: int = 1 << 22) -> dict[str, array]:
+    """The rows of each stem; most stems occur once, can't be judged, and are left out before they take memory."""
+    counts = np.zeros(slots, dtype=np.int32)
+    for text in texts:
+        counts[list({hash(s) % slots for s in set().union(*map(stems, text.split()))})] += 1
+    holders: dict[str, array] = defaultdict(lambda: array("i"))
+    often = (counts > 1).tobytes()
+    for i, text in enumerate(texts):
+        for stem in set().union(*map(stems, text.split())):
+            if often[hash(stem) % slots]:
+                holders[stem].append(i)
+    return dict(holders)
+
+
+def _voters(holders: dict[str, array], toxic: np.ndarray, cover: int = 3) -> list[str]:
     """Listed insults, then stems that fire almost only on toxic rows, until each such row has ``cover`` of them."""
     chosen = [w + " " for w in INSULTS]
     need = np.where(toxic, cover, 0)
     for stem in chosen:
-        need[holders.get(stem, [])] -= 1
-    rates = {s: (int(toxic[h].sum()), len(h)) for s, h in holders.items() if len(h) >= 2}
+        need[np.asarray(holders.get(stem, ()), dtype=int)] -= 1
+    rates = {s: (int(toxic[np.asarray(h)].sum()), len(h)) for s, h in holders.items() if len(h) >= 2}
     good = {s: np.array(holders[s]) for s, (hits, n) in rates.items() if hits >= 2 and hits >= 0.95 * n}
     while good:
         gains = {s: int((need[h] > 0).sum()) for s, h in good.items()}
@@ -75,11 +87,11 @@ def _voters(holders: dict[str, list[int]], toxic: np.ndarray, cover: int = 3) ->
     return chosen
 
 
-def _matrix(holders: dict[str, list[int]], columns: Iterable[str], rows: int) -> np.ndarray:
+def _matrix(holders: dict[str, array], columns: Iterable[str], rows: int) -> np.ndarray:
     columns = list(columns)
     out = np.zeros((rows, len(columns)), dtype=np.float32)
     for j, stem in enumerate(columns):
-        out[holders.get(stem, []), j] = 1
+        out[np.asarray(holders.get(stem, ()), dtype=int), j] = 1
     return out
 
 
@@ -114,7 +126,7 @@ def _classifier(holders, voters: list[str], target: np.ndarray, features: int, r
     """Logistic regression on the posterior labels over voters and the stems that go with them most."""
     if not len(target):
         return {"": -3.0} | {w: 5.0 for w in voters}
-    gain = {s: target[h].sum() - len(h) * target.mean() for s, h in holders.items() if len(h) >= 3}
+    gain = {s: target[np.asarray(h)].sum() - len(h) * target.mean() for s, h in holders.items() if len(h) >= 3}
     more = sorted(gain, key=lambda s: (-abs(gain[s]), s))[:features]
     columns = list(dict.fromkeys([*voters, *more]))
     x = _matrix(holders, columns, len(target))
