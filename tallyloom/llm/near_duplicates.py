@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.buffers import mix, slices, text_bytes, word_hashes
@@ -24,6 +24,7 @@ from tallyloom.llm.components import connected_components
 from tallyloom.sources.storage import discard, materialize
 
 _DOC_BITS = np.uint64(14)
+SKETCH = 16  # 64-bit words in the parity sketch of a set
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,9 @@ def _link_sets(docs: DataFrame, sets: DataFrame, percent: int, signatures: Signa
     four times as many, and so on; pairs already known to be connected are
     skipped.  A bucket leaves when it is one component or all its pairs have
     been compared, so no link is lost, and a large family of near copies costs
-    a few comparisons per member instead of all its pairs.
+    a few comparisons per member instead of all its pairs.  Members of such a
+    family that link with nobody do meet each other; parity sketches rule out
+    nearly all of those pairs inside the join, before any set is read.
     """
     filed = sets.select(F.explode("keys").alias("key"), "doc")
     shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -78,22 +81,25 @@ def _link_sets(docs: DataFrame, sets: DataFrame, percent: int, signatures: Signa
     content = materialize(_shingle_sets(
         docs.select(F.col("doc_id").cast("long"), "text").join(
             central.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), signatures.words))
+    sketches = content.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("size"), "sketch").dropDuplicates(["doc"])
     largest = buckets.agg(F.max("members")).first()[0] or 0
     components = connected_components(buckets.select(F.lit(0).alias("src"), F.lit(0).alias("dst")).limit(0))
     compared, pivots = 0, 1
     while compared + 1 < largest:
         named = buckets.join(central, "doc").join(components.withColumnRenamed("node", "doc"), "doc", "left")
         named = named.withColumn("component", F.coalesce("component", "doc"))
-        mixed = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-        left = materialize(named.join(mixed.select("key"), "key", "left_semi").where(F.col("members") > compared + 1))
+        if compared:
+            named = _several_components(named).where(F.col("members") > compared + 1)
+        left = materialize(named)
         if left.isEmpty():
             discard(left)
             break
         order = Window.partitionBy("key").orderBy(F.desc("weight"), "doc")
         chosen = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-        chosen = chosen.where(F.col("rank") > compared).select(
-            "key", F.col("doc").alias("pivot"), F.col("component").alias("pivot_component"))
-        pairs = left.join(chosen, "key").where("component != pivot_component")
+        chosen = chosen.where(F.col("rank") > compared).join(sketches, "doc").select(
+            "key", F.col("doc").alias("pivot"), F.col("component").alias("pivot_component"),
+            F.col("size").alias("pivot_size"), F.col("sketch").alias("pivot_sketch"))
+        pairs = left.join(sketches, "doc").join(chosen, "key").where("component != pivot_component").where(_may_link(percent))
         pairs = pairs.select(F.least("doc", "pivot").alias("src"), F.greatest("doc", "pivot").alias("dst")).distinct()
         links = _confirmed(pairs, content, percent)
         known = components.select(F.col("node").alias("src"), F.col("component").alias("dst"))
@@ -104,6 +110,23 @@ def _link_sets(docs: DataFrame, sets: DataFrame, percent: int, signatures: Signa
     return components
 
 
+def _several_components(named: DataFrame) -> DataFrame:
+    """Rows of buckets that hold more than one component."""
+    mixed = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    return named.join(mixed.select("key"), "key", "left_semi")
+
+
+def _may_link(percent: int) -> Column:
+    """False only for pairs that can't be similar enough.
+
+    Shingles that two sets share cancel out in the exclusive or of their
+    parity sketches, so its bits never outnumber the shingles in which the
+    sets differ, and linked sets differ in few.
+    """
+    differ = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("pivot_sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("pivot_size"))
+
+
 def _confirmed(pairs: DataFrame, content: DataFrame, percent: int) -> DataFrame:
     a = content.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a"))
     b = content.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b"))
@@ -177,14 +200,18 @@ def _fingerprints(docs: DataFrame, s: Signatures) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and its distinct shingles as 32-bit hashes."""
+    """doc_id, its distinct shingles as 32-bit hashes, and their parity sketch: each shingle flips one bit."""
 
     def run(batches):
         for part in _parts(batches):
             hashes, doc = _distinct_shingles(part, words)
             ends = np.cumsum(np.bincount(doc, minlength=part.num_rows))
-            values = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), values)], ["doc_id", "shingles"])
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            sketch = np.zeros(part.num_rows * SKETCH, dtype=np.uint64)
+            np.bitwise_xor.at(sketch, doc * SKETCH + (short >> 6) % SKETCH, np.uint64(1) << (short & 63).astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([
+                part["doc_id"], pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), short.view(np.int32)),
+                pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * SKETCH, sketch.view(np.int64)),
+            ], ["doc_id", "shingles", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles array<int>")
+    return docs.mapInArrow(run, "doc_id long, shingles array<int>, sketch array<long>")
