@@ -73,7 +73,8 @@ def skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, upload_id, n_lines) for current uploads whose base name marks a hidden file."""
     t = Tables(spark, tables_dir)
     hidden = current_uploads(t.uploads, skip_hidden=False).where(is_hidden("path"))
-    n = t.page_lines.select("upload_id", "line_id").distinct().groupBy("upload_id").agg(
+    lines = t.page_lines.select("upload_id", "line_id").join(hidden, "upload_id", "left_semi")
+    n = lines.distinct().groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_lines"))
     return hidden.join(n, "upload_id", "left").select(
         "path", "upload_id", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
@@ -89,7 +90,7 @@ def empty_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, upload_id, uploaded_at) for current uploads with no scanned line."""
     t = Tables(spark, tables_dir)
     cur = current_uploads(t.uploads)
-    return cur.join(t.page_lines.select("upload_id"), "upload_id", "left_anti").select(
+    return cur.join(t.page_lines.select("upload_id").distinct(), "upload_id", "left_anti").select(
         "path", "upload_id", "uploaded_at")
 
 
@@ -100,7 +101,7 @@ EMPTY_UPLOADS_SQL = with_sql(CORPUS_SQL) + (
 def same_name_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(base_name, n_paths, paths) for base names held by two or more current paths with lines."""
     t = Tables(spark, tables_dir)
-    cur = current_uploads(t.uploads).join(t.page_lines.select("upload_id"), "upload_id", "left_semi")
+    cur = current_uploads(t.uploads).join(t.page_lines.select("upload_id").distinct(), "upload_id", "left_semi")
     named = cur.select(base_name("path").alias("base_name"), "path")
     counts = named.groupBy("base_name").agg(F.count(F.lit(1)).alias("n_paths")).where(F.col("n_paths") >= 2)
     shared = named.join(counts.select("base_name"), "base_name", "left_semi")
