@@ -1,9 +1,14 @@
-"""Run the three corpus reports from the command line, as two-stage batch jobs.
+"""Run the corpus reports from the command line, as two-stage batch jobs.
 
     python -m tallyloom word_count INPUT OUTPUT
     python -m tallyloom dominance_report INPUT OUTPUT [--keywords a,b,c | --list-id N] [--stage PATH]
     python -m tallyloom same_ranking_report INPUT OUTPUT [--keywords a,b,c | --list-id N] [--stage PATH]
 
+The keyword jobs have variants: ``dominance_report_strict`` counts no shared
+first places, ``same_ranking_report_full`` ranks absent keywords too, and
+``dominance_report_normalized`` and ``same_ranking_report_normalized`` ignore
+case and punctuation.
+
 INPUT is a folder of corpus tables (it holds ``page_lines.parquet``) or a
 folder or glob of plain text files, one page per file.  OUTPUT receives one
 text file of ``key TAB value`` lines ordered by the UTF-8 bytes of the key;
@@ -20,8 +25,8 @@ error, 3 if the job fails.
 from __future__ import annotations
 
 import argparse
-import os
 import sys
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.keywords import REFERENCE_KEYWORDS, InvalidKeywordList, validated
 from tallyloom.functions.text import normalize
 from tallyloom.operators.counts import count_by_label, count_tokens, keyword_profile, tokenize
-from tallyloom.operators.ranking import dominant_keyword, ranking_signature
+from tallyloom.operators.ranking import dominant_keyword, dominant_keyword_strict, ranking_signature
 from tallyloom.plans.common import current_corpus, keywords, lines_of_current_uploads
 from tallyloom.plans.reports import _ranking_groups
 from tallyloom.sources.corpus import docs_by_name, docs_by_path
@@ -37,7 +42,26 @@ from tallyloom.sources.keyvalue import write_key_value
 from tallyloom.sources.tables import table_path
 from tallyloom.sources.textfiles import read_text_files
 
-JOBS = ("word_count", "dominance_report", "same_ranking_report")
+
+
+class KeywordReport(NamedTuple):
+    """A report over per-page keyword counts: how pages are known and counted, and what is staged for each."""
+
+    ranking: bool = False
+    normalized: bool = False
+    strict: bool = False
+    full: bool = False
+
+
+KEYWORD_REPORTS = {
+    "dominance_report": KeywordReport(),
+    "dominance_report_strict": KeywordReport(strict=True),
+    "dominance_report_normalized": KeywordReport(normalized=True),
+    "same_ranking_report": KeywordReport(ranking=True),
+    "same_ranking_report_full": KeywordReport(ranking=True, full=True),
+    "same_ranking_report_normalized": KeywordReport(ranking=True, normalized=True),
+}
+JOBS = ("word_count", *KEYWORD_REPORTS)
 
 
 class Input:
@@ -58,11 +82,11 @@ class Input:
             return current_corpus(self.spark, self.location).select("text")
         return read_text_files(self.spark, self.location).select("text")
 
-    def keywords(self, given: str | None, list_id: int) -> list[str]:
+    def keywords(self, given: str | None, list_id: int, normalized: bool) -> list[str]:
         if given is not None:
-            return validated(given.split(","), "--keywords")
+            return validated(given.split(","), "--keywords", normalized)
         if self.tables:
-            return keywords(self.spark, self.location, list_id)
+            return keywords(self.spark, self.location, list_id, normalized)
         return list(REFERENCE_KEYWORDS)
 
 
@@ -79,21 +103,18 @@ def word_count_job(src: Input, output: str) -> DataFrame:
     return counts
 
 
-def dominance_job(src: Input, output: str, stage: str, words: list[str]) -> DataFrame:
-    lines, key = src.lines()
-    prof = keyword_profile(docs_by_path(lines), words, line_key=key)
-    dominant_keyword(prof, words).write.mode("overwrite").parquet(stage)
-    report = count_by_label(src.spark.read.parquet(stage), "word")
-    write_key_value(report, "word", "n_docs", output, mode="overwrite", single_file=True, sort=True)
-    return report
-
-
-def same_ranking_job(src: Input, output: str, stage: str, words: list[str]) -> DataFrame:
+def keyword_job(src: Input, output: str, stage: str, words: list[str], kind: KeywordReport) -> DataFrame:
     lines, key = src.lines()
-    prof = keyword_profile(docs_by_name(lines), words, line_key=key)
-    ranking_signature(prof, words, as_array=True).write.mode("overwrite").parquet(stage)
-    report = _ranking_groups(src.spark.read.parquet(stage))
-    write_key_value(report, "ranking", "docs", output, mode="overwrite", single_file=True, sort=True)
+    docs = docs_by_name(lines) if kind.ranking else docs_by_path(lines)
+    prof = keyword_profile(docs, words, line_key=key, all_docs=kind.full, normalized=kind.normalized)
+    if kind.ranking:
+        staged = ranking_signature(prof, words, full=kind.full, as_array=True)
+    else:
+        staged = (dominant_keyword_strict if kind.strict else dominant_keyword)(prof, words)
+    staged.write.mode("overwrite").parquet(stage)
+    saved = src.spark.read.parquet(stage)
+    report = _ranking_groups(saved) if kind.ranking else count_by_label(saved, "word")
+    write_key_value(report, *report.columns, output, mode="overwrite", single_file=True, sort=True)
     return report
 
 
@@ -112,11 +133,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     src = Input(spark, args.input)
     if args.job == "word_count":
         return word_count_job(src, args.output)
-    words = src.keywords(args.keywords, args.list_id)
-    stage = args.stage or args.output.rstrip("/") + ".stage"
-    if args.job == "dominance_report":
-        return dominance_job(src, args.output, stage, words)
-    return same_ranking_job(src, args.output, stage, words)
+    kind = KEYWORD_REPORTS[args.job]
+    words = src.keywords(args.keywords, args.list_id, kind.normalized)
+    return keyword_job(src, args.output, args.stage or args.output.rstrip("/") + ".stage", words, kind)
 
 
 def main(argv: list[str] | None = None) -> int:

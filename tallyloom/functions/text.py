@@ -119,6 +119,12 @@ def base_name(path: str | Column) -> Column:
     return F.substring_index(as_col(path), "/", -1)
 
 
+def decode_uri(uri: str | Column) -> Column:
+    """A file's path from its URI: ``%XX`` escapes decoded once as UTF-8; ``+`` and invalid escapes stay as written."""
+    kept = F.regexp_replace(as_col(uri), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(kept, F.lit("+"), F.lit("%2B")))
+
+
 def directory(path: str | Column) -> Column:
     """Text up to, not including, the last ``/``."""
     return F.regexp_extract(as_col(path), r"(?s)^(.*)/[^/]*$", 1)

@@ -5,7 +5,7 @@
   de-duplication shuffle is needed;
 * per-directory vocabulary: the same sketch per group;
 * document length quantiles: ``percentile_approx`` with rank error 1/10000;
-* top words: Misra-Gries summaries (see :mod:`tallyloom.operators.sketches`).
+* top words: a frequent-items sketch with a fixed number of counters.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import directory, normalize, tokens
-from tallyloom.operators.sketches import frequent_items
 from tallyloom.plans.common import current_corpus, lines_of_current_uploads
 from tallyloom.sources.corpus import current_uploads
 from tallyloom.sources.tables import Tables
@@ -56,12 +55,12 @@ def approx_document_length_quantiles(spark: SparkSession, tables_dir: str) -> Da
         F.col("_z.p").cast("double").alias("p"), F.col("_z.n_tokens").cast("bigint").alias("n_tokens"))
 
 
-def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100, counters: int = 2000) -> DataFrame:
-    """(word, n_est): the ``k`` words with the largest Misra-Gries estimates.
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100, counters: int = 10000) -> DataFrame:
+    """(word, n_est): the ``k`` words with the largest estimated counts.
 
-    Each estimate is within N / (counters + 1) of the true count (N normalized
-    tokens); with 2000 counters that is 0.0005 N.
+    With 10000 counters an estimate is off by well under a thousandth of all
+    tokens, however many distinct words there are.
     """
     words = current_corpus(spark, tables_dir).select(F.explode(tokens(normalize("text"))).alias("word"))
-    est = frequent_items(words, counters)
-    return est.orderBy(F.desc("n_est"), F.asc("word")).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(counters)})").alias("_top"))
+    return top.select(F.inline("_top")).toDF("word", "n_est")

@@ -13,7 +13,7 @@ from tallyloom.operators.counts import count_by_label
 from tallyloom.operators.positions import positions
 from tallyloom.plans import keyword_tables, reports
 from tallyloom.plans.common import CORPUS_SQL, KEYWORDS_SQL, RANKS_SQL, TOKENS_SQL, with_sql
-from tallyloom.sources.keyvalue import key_value_lines, read_key_value_files, write_key_value as _write_kv
+from tallyloom.sources.keyvalue import read_key_value_files, write_key_value as _write_kv
 from tallyloom.sources.storage import fresh_path, materialize
 
 
@@ -94,8 +94,3 @@ def ranking_export(spark: SparkSession, tables_dir: str, path: str | None = None
 RANKING_EXPORT_SQL = keyword_tables.RANKING_SIGNATURE_SQL.replace(
     "SELECT doc_id, string_agg(word, '-' ORDER BY pos) AS ranking",
     "SELECT string_agg(word, '-' ORDER BY pos) AS ranking, doc_id")
-
-
-def key_value_text(df: DataFrame, key: str, value: str) -> DataFrame:
-    """The ``key TAB value`` lines a key/value write would produce."""
-    return key_value_lines(df, key, value)

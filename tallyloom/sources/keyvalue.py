@@ -59,6 +59,17 @@ def write_key_value(df: DataFrame, key: str, value: str, path: str, *, mode: str
     discard(df)
 
 
+def write_key_value_folders(df: DataFrame, folder: str, key: str, value: str, path: str) -> None:
+    """Replace ``path`` by one sub-folder of ``key TAB value`` text per value of the column ``folder``.
+
+    Part files are in key order, within and among themselves, and a folder with many keys spans several.
+    """
+    check_writable(df, key, value)
+    lines = df.repartitionByRange(folder, key).sortWithinPartitions(folder, key).select(
+        folder, F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("text"))
+    lines.write.mode("overwrite").partitionBy(folder).text(path)
+
+
 def parse_key_value(lines: DataFrame, line: str = "line") -> DataFrame:
     """Split raw lines at the first TAB into ``key`` and ``value``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("uploads", "page_lines", "keyword_lists", "staged_runs", "staged_output", "page_topics")
+TABLES = ("uploads", "page_lines", "keyword_lists", "staged_runs", "staged_output", "page_topics", "text_files")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _decoded(c):
-    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+from tallyloom.functions.text import decode_uri
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """(path, text): one row per line of every visible file under ``path``; ``path`` is the file's URI."""
     df = spark.read.text(path)
-    return df.select(_decoded(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("text"))
+    return df.select(decode_uri("_metadata.file_path").alias("path"), F.col("value").alias("text"))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("uploads", "page_lines", "keyword_lists", "staged_runs", "staged_output", "page_topics")
+TABLES = ("uploads", "page_lines", "keyword_lists", "staged_runs", "staged_output", "page_topics", "text_files")
 
 
 def duck(folder: str):

@@ -1,12 +1,9 @@
 """Approximate jobs against exact brute-force answers, within their stated error bounds."""
 
-import math
-
-import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from tallyloom.operators.sketches import frequent_items
+from corpus_builder import write_corpus
 from tallyloom.plans import approx_jobs, reports, text_tables
 
 
@@ -54,13 +51,10 @@ def test_top_words_bounds(spark):
             assert w in got
 
 
-def test_misra_gries_never_overcounts(spark):
-    # A skewed made-up stream: one word holds a third of all tokens.
-    rows = [("hot",)] * 3000 + [(f"w{i % 700}",) for i in range(6000)]
-    df = spark.createDataFrame(pd.DataFrame(rows, columns=["word"])).repartition(4)
-    est = {r.word: r.n_est for r in frequent_items(df, m=50).collect()}
-    truth = pd.Series([r[0] for r in rows]).value_counts()
-    bound = math.ceil(len(rows) / 51)
-    for w, n in est.items():
-        assert n <= truth[w] and truth[w] - n <= bound
-    assert truth["hot"] - est["hot"] <= bound
+def test_top_words_of_a_skewed_corpus(spark, tmp_path):
+    # Made up: one word holds a third of all tokens, and there are more distinct words than counters.
+    lines = ["hot " * 5 + " ".join(f"w{(10 * i + j) % 7000}" for j in range(10)) for i in range(1400)]
+    folder = write_corpus(str(tmp_path), {"data/states/Alpha": lines[:700], "data/states/Bravo": lines[700:]})
+    top = approx_jobs.approx_top_words(spark, folder, k=1, counters=1000).collect()
+    assert [r.word for r in top] == ["hot"]
+    assert abs(top[0].n_est - 7000) <= 0.005 * 21000

@@ -40,6 +40,10 @@ def _lines(out):
     ("word_count", reports.word_count),
     ("dominance_report", reports.dominance_report),
     ("same_ranking_report", reports.same_ranking_report),
+    ("dominance_report_strict", reports.dominance_report_strict),
+    ("dominance_report_normalized", reports.dominance_report_normalized),
+    ("same_ranking_report_full", reports.same_ranking_report_full),
+    ("same_ranking_report_normalized", reports.same_ranking_report_normalized),
 ])
 def test_text_files_match_tables(spark, text_dir, tmp_path, job, report):
     folder, docs = text_dir
