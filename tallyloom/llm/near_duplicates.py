@@ -84,32 +84,49 @@ def _link_sets(docs: DataFrame, sets: DataFrame, percent: int, signatures: Signa
     sketches = content.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("size"), "sketch").dropDuplicates(["doc"])
     largest = buckets.agg(F.max("members")).first()[0] or 0
     components = connected_components(buckets.select(F.lit(0).alias("src"), F.lit(0).alias("dst")).limit(0))
+    left = materialize(buckets.join(central, "doc"))
+    discard(buckets, central)
     compared, pivots = 0, 1
     while compared + 1 < largest:
-        named = buckets.join(central, "doc").join(components.withColumnRenamed("node", "doc"), "doc", "left")
+        named = left.drop("component").join(components.withColumnRenamed("node", "doc"), "doc", "left")
         named = named.withColumn("component", F.coalesce("component", "doc"))
         if compared:
-            named = _several_components(named).where(F.col("members") > compared + 1)
-        left = materialize(named)
+            named = _several_components(named.where(F.col("members") > compared + 1))
+        named = materialize(named)
+        discard(left)
+        left = named
         if left.isEmpty():
-            discard(left)
             break
         order = Window.partitionBy("key").orderBy(F.desc("weight"), "doc")
-        chosen = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
+        chosen = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
         chosen = chosen.where(F.col("rank") > compared).join(sketches, "doc").select(
             "key", F.col("doc").alias("pivot"), F.col("component").alias("pivot_component"),
             F.col("size").alias("pivot_size"), F.col("sketch").alias("pivot_sketch"))
-        pairs = left.join(sketches, "doc").join(chosen, "key").where("component != pivot_component").where(_may_link(percent))
-        pairs = pairs.select(F.least("doc", "pivot").alias("src"), F.greatest("doc", "pivot").alias("dst")).distinct()
-        links = _confirmed(pairs, content, percent)
-        known = components.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-        following = connected_components(links.union(known))
-        discard(components, left)
-        components, compared, pivots = following, pivots, pivots * 4
-    discard(buckets, central, content)
+        pairs = named.join(sketches, "doc").join(chosen, "key").where("component != pivot_component").where(_may_link(percent))
+        pairs = pairs.select(
+            F.least("doc", "pivot").alias("src"), F.greatest("doc", "pivot").alias("dst"),
+            F.least("component", "pivot_component").alias("src_component"),
+            F.greatest("component", "pivot_component").alias("dst_component")).distinct()
+        components = _merged(components, _confirmed(pairs, content, percent))
+        compared, pivots = pivots, pivots * 4
+    discard(left, content)
     return components
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after those that ``links`` connect have become one; only their names enter the graph."""
+    names = connected_components(links.select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct())
+    if names.isEmpty():
+        discard(names)
+        return components
+    renamed = components.join(names.select(F.col("node").alias("component"), F.col("component").alias("_name")), "component", "left")
+    renamed = renamed.select("node", F.coalesce("_name", "component").alias("component"))
+    # A document without links so far has no row yet; it is named by itself.
+    following = materialize(renamed.union(names.join(components.select("node"), "node", "left_anti").select("node", "component")))
+    discard(components, names)
+    return following
+
+
 def _several_components(named: DataFrame) -> DataFrame:
     """Rows of buckets that hold more than one component."""
     mixed = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
@@ -134,7 +151,7 @@ def _confirmed(pairs: DataFrame, content: DataFrame, percent: int) -> DataFrame:
     # The smaller set over the larger bounds the similarity, before any set is compared.
     both = both.where(100 * F.least(F.size("a"), F.size("b")) >= percent * F.greatest(F.size("a"), F.size("b")))
     both = both.withColumn("common", F.size(F.array_intersect("a", "b")))
-    return both.where(100 * F.col("common") >= percent * (F.size("a") + F.size("b") - F.col("common"))).select("src", "dst")
+    return both.where(100 * F.col("common") >= percent * (F.size("a") + F.size("b") - F.col("common")))
 
 
 def _distinct_shingles(part: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
