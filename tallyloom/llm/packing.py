@@ -3,14 +3,14 @@
 Documents are dealt to shards of bounded size by their content, so related ones
 meet.  Each shard holds a BM25 index over token ids, with the document
 frequencies of the whole table.  A seed document opens a sequence; the index
-returns unused neighbours, best first, which fill the window greedily, and the one that no longer fits is cut at the window's end.
+returns unused neighbours, best first, as long as there are any, which fill the
+window greedily, and the one that no longer fits is cut at the window's end.
 So only the last sequence of a shard has padding.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -238,7 +238,7 @@ def _sequences(ids: list[np.ndarray], window: int, bm25: Bm25, terms: Terms):
         offset = 0
         tail = opened
         waiting, fits, spare = [seed], True, -1
-        ranked = islice(related(seed, left), 1)
+        ranked = related(seed, left)
         while offset < window:
             if not waiting:
                 if spare >= 0:  # the nearest neighbour that didn't fit whole is cut
