@@ -12,28 +12,36 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.names import GIVEN_NAMES
 from tallyloom.sources.storage import discard, materialize
 
-# Given names by gender and script; a name is replaced by one of its own list.
-GIVEN_NAMES = {
-    "female latin": ("Elizabeth", "Margaret", "Katherine", "Charlotte", "Gabrielle", "Francesca", "Henrietta", "Josephine"),
-    "male latin": ("Christopher", "Alexander", "Frederick", "Sebastian", "Nathaniel", "Benjamin", "Leonardo", "Maximilian"),
-    "female cyrillic": ("Екатерина", "Александра", "Татьяна", "Светлана", "Людмила", "Маргарита"),
-    "male cyrillic": ("Александр", "Владимир", "Константин", "Дмитрий", "Николай", "Григорий"),
-}
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
 
-_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
-_NAME = r"\p{Lu}\p{Ll}{1,30}\b"
+
+def _any_of(words: list[str]) -> str:
+    """A regular expression for any of the words; words that begin alike share that part, so each letter is read once."""
+    rest: dict[str, list[str]] = {}
+    for word in filter(None, words):
+        rest.setdefault(word[0], []).append(word[1:])
+    return f"(?:{'|'.join(c + _any_of(r) for c, r in rest.items())}){'?' * ('' in words)}" if rest else ""
+
+
+_END = r"(?!\p{L})"
+_GIVEN = _any_of([n for names in GIVEN_NAMES.values() for n in names]) + _END
+_TITLE = f"(?:{'|'.join(TITLES)})"
+_WORD = rf"(?!{_TITLE}{_END})\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}{{1,30}}(?:-\p{{Lu}}\p{{L}}{{1,30}}){{0,2}}{_END}"
+_INITIAL = r"\p{Lu}\."
+# A full name: up to four words after a title, or a listed given name, perhaps more of them or initials, and a surname.
+NAME = (rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?<=(?<!\p{{L}}){_TITLE}\.?\s)(?:{_INITIAL}\s){{0,2}}{_WORD}(?:\s(?:{_INITIAL}\s)?{_WORD}){{0,3}}"
+        rf"|{_GIVEN}(?:-{_GIVEN})?(?:\s(?:{_GIVEN}|{_INITIAL})){{0,2}}\s{_WORD})")
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']{4,64}|(?<=\")[0-9a-f]{32,64}(?=\")",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']{4,64}|(?<=[\"'])[0-9a-fA-F]{32,64}(?=[\"'])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "number": r"(?<![\p{L}\p{N}])\+?\d(?:[ ().-]{0,2}\d){8,18}(?![\p{L}\p{N}])",
-    "name": rf"(?=\p{{Lu}})(?:\b(?:{_GIVEN})\b(?=\s{_NAME})|(?<=\b(?:{_GIVEN})\s){_NAME}"
-            rf"|(?<=\b(?:{'|'.join(TITLES)})\.?\s){_NAME})",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+PLAIN = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_HEX = (("0123456789", r"\d"), ("abcdef", "a-f"), ("ABCDEF", "A-F"))
 _SETS = (("0123456789", r"\d"), ("abcdefghijklmnopqrstuvwxyz", r"[a-z]"), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"[A-Z]"),
          ("абвгдежзиклмнопрстуфхцчшэюя", r"\p{IsCyrillic}&&\p{Ll}"), ("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", r"\p{IsCyrillic}&&\p{Lu}"),
          ("αβγδεζηθικλμνξοπρστυφχψω", r"\p{IsGreek}&&\p{Ll}"), ("ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", r"\p{IsGreek}&&\p{Lu}"),
@@ -44,23 +52,30 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates, and n_replaced, for every row of ``docs`` (doc_id, text; others are ignored).
 
     Finds e-mail addresses, credentials, IPv4 addresses, phone, card and other
-    long numbers, and names after a title or a listed given name.  Digits,
+    long numbers, and full names after a title or with a listed given name; each
+word of a name is replaced wherever the same text mentions it again.  Digits,
     letters of each script and case, and punctuation keep their places; octets
     stay valid; given names keep their gender.  Null and empty texts are
     returned as they are.  Texts without personal data never leave their task.
     """
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("_found", found)
-    hit = materialize(rows.where(F.size("_found") > 0).withColumn("_row", F.monotonically_increasing_id()))
+    names = F.regexp_extract_all("text", F.lit(f"{PLAIN}|({NAME})"), F.lit(1))  # empty for what is no name
+    rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("_names", names)
+    words = F.flatten(F.transform("_names", lambda n: F.split(n, r"\s")))
+    words = F.array_distinct(F.filter(words, lambda w: ~F.rlike(w, F.lit(f"^(?:{_INITIAL})?$"))))
+    # In falling order "Smith-Jones" is tried before "Smith".
+    again = F.concat(F.lit(rf"{PLAIN}|(?<!\p{{L}})(?:"), F.array_join(F.sort_array(words, asc=False), "|"), F.lit(f"){_END}"))
+    hit = rows.where(F.size("_names") > 0).withColumn("_any", F.when(F.size(words) > 0, again).otherwise(PLAIN))
+    hit = hit.withColumn("_found", F.regexp_extract_all("text", F.col("_any"), F.lit(0)))
+    hit = materialize(hit.select("doc_id", "text", "_any", "_found").withColumn("_row", F.monotonically_increasing_id()))
     held = hit.select("_row", F.explode(F.array_distinct("_found")).alias("value"))
     table = surrogates(held.select("value").distinct(), key)
     known = held.join(table, "value").groupBy("_row").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new"))
-    pieces = F.split("text", ANY, -1)
+    pieces = F.split("text", F.col("_any"), -1)
     changed = F.transform("_found", lambda v, i: F.concat(F.element_at("_new", v), F.get(F.col("_pieces"), i + 1)))
     done = hit.join(known, "_row").withColumn("_pieces", pieces).select(
         "doc_id", F.concat(F.get("_pieces", F.lit(0)), F.array_join(changed, "")).alias("text"), F.size("_found").alias("n_replaced"))
-    return rows.where(F.coalesce(F.size("_found"), F.lit(0)) <= 0).select("doc_id", "text", F.lit(0).alias("n_replaced")).union(done)
+    return rows.where(F.coalesce(F.size("_names"), F.lit(0)) <= 0).select("doc_id", "text", F.lit(0).alias("n_replaced")).union(done)
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -82,10 +97,10 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
 def _draw(value: Column, attempt: Column, key: str) -> Column:
     seed = F.sha2(F.concat_ws("\n", F.lit(key), value, attempt.cast("string")), 256)
 
-    def spelled(text: Column, kept: Column) -> Column:
+    def spelled(text: Column, kept: Column, sets=_SETS) -> Column:
         def letter(c, i):
             out = F.when(i < kept, c)
-            for letters, kind in _SETS:
+            for letters, kind in sets:
                 at = F.pmod(F.xxhash64(seed, i), F.lit(len(letters))).cast("int") + 1
                 out = out.when(F.rlike(c, F.lit(f"^[{kind}]$")), F.substring(F.lit(letters), at, F.lit(1)))
             return out.otherwise(c)
@@ -97,7 +112,7 @@ def _draw(value: Column, attempt: Column, key: str) -> Column:
     kept = F.length(F.regexp_extract(value, r"^(\+\d{1,3}(?=[ (])|AKIA)?", 0))
     out = F.when(F.contains(value, F.lit("@")), F.concat(spelled(F.regexp_replace(value, r"\.[^.]*$", ""), F.lit(0)), domain))
     out = out.when(F.rlike(value, F.lit(r"^(\d{1,3}\.){3}\d{1,3}$")), octets)
-    out = out.when(F.rlike(value, F.lit(r"^(?=.*[a-f])[0-9a-f]{8,64}$")), F.substring(seed, F.lit(1), F.length(value)))
+    out = out.when(F.rlike(value, F.lit(r"^(?=.*[a-fA-F])(?=.*\d)[0-9a-fA-F]{8,64}$")), spelled(value, F.lit(0), _HEX))
     for names in GIVEN_NAMES.values():
         pick = [F.element_at(F.array(*map(F.lit, names)), F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(len(names))).cast("int") + 1) for i in range(2)]
         # A short list runs out; after some draws names are doubled.
