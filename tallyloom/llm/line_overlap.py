@@ -1,51 +1,67 @@
 """Remove passages that an earlier document already holds, line by line.
 
-A shared line leads each document that holds it to the first one that does.
-The two are aligned by patience diff: lines that both hold exactly once are
-anchors, and blocks grow from them while lines agree.
+A passage is a run of whole lines.  From each line, the shortest run that is
+long enough to count is looked up, once onwards and once backwards.  Any longer
+passage that two documents share is made up of such runs, so it is found
+wherever it stands, however often, and whatever its single lines do elsewhere.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.buffers import mix, powers
 from tallyloom.sources.storage import materialize
 
 
 def remove_shared_lines(docs: DataFrame, least_chars: int = 100) -> DataFrame:
-    """``docs`` with ``text`` without the blocks aligned with an earlier document (a smaller doc_id), and two more
+    """``docs`` without the runs of lines that an earlier document (a smaller doc_id) holds too, and two more
     columns: ``n_lines`` before and ``n_removed``.
 
-    A block counts from ``least_chars`` characters on, so short stock phrases
-    stay.  The first document with a line always keeps it.  Null and empty
-    texts and rows without doc_id stay as they are; repeated rows are treated
-    alike.  Pairs number at most one per document and distinct shared line,
-    however many documents share it.
+    A run counts from ``least_chars`` characters on, so short stock phrases
+    stay; blank lines are all alike and add none.  The first document with a
+    run always keeps it.  Null and empty texts and rows without doc_id stay as
+    they are; repeated rows are treated alike.  Each line leads to two rows at
+    most, however many documents share it.
     """
     lines = F.split("text", "\n")
-    hashed = F.transform(lines, lambda s: F.when(F.rlike(s, F.lit(r"[^\x20\x09-\x0D]")), F.xxhash64(s)).otherwise(0))
-    rows = materialize(docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc"), hashed.alias("lines"), F.transform(lines, F.length).alias("chars")))
-    held = rows.select("doc", F.explode(F.array_distinct("lines")).alias("line")).where("line != 0")
-    first = held.groupBy("line").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where("earlier != last")
-    pairs = held.join(first, "line").where("doc != earlier").select("doc", "earlier").distinct()
-    before = rows.dropDuplicates(["doc"]).select(F.col("doc").alias("earlier"), F.col("lines").alias("before"))
-    both = pairs.join(rows.dropDuplicates(["doc"]), "doc").join(before, "earlier")
-
-    def align(frames):
-        for f in frames:
-            found = [(d, s, e) for d, b, a, n in zip(f["doc"], f["lines"], f["before"], f["chars"])
-                     for s, e in common_blocks(a.tolist(), b.tolist()) if n[s:e].sum() >= least_chars]
-            yield pd.DataFrame(found, columns=["doc", "begin", "end"])
-
-    blocks = both.select("doc", "lines", "chars", "before").mapInPandas(align, "doc long, begin int, end int")
-    gone = blocks.groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("_gone"))
-    joined = docs.join(gone.withColumnRenamed("doc", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
+
+    def unless_blank(value):
+        return F.transform(lines, lambda s: F.when(F.rlike(s, F.lit(r"[^\x20\x09-\x0D]")), value(s)).otherwise(0))
+
+    rows = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("print"),
+        unless_blank(F.xxhash64).alias("lines"), unless_blank(F.length).alias("chars"))
+
+    def runs(batches):
+        for batch in batches:
+            hashes, chars = batch["lines"].flatten().to_numpy().view(np.uint64), batch["chars"].flatten().to_numpy()
+            sizes = batch["lines"].value_lengths().to_numpy().astype(np.int64)
+            owner, begin, end, run, length = _shortest_runs(hashes, chars, sizes, least_chars)
+            shift = (np.cumsum(sizes) - sizes)[owner]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc"].take(pa.array(owner)), batch["print"].take(pa.array(owner)), pa.array(run.view(np.int64)), pa.array(length),
+                pa.array((begin - shift).astype(np.int32)), pa.array((end - shift).astype(np.int32))],
+                ["doc", "print", "run", "length", "begin", "end"])
+
+    held = materialize(rows.mapInArrow(runs, "doc long, print long, run long, length long, begin int, end int"))
+    first = held.groupBy("run", "length").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where("earlier != last")
+    later = held.join(first, ["run", "length"]).where("doc != earlier")
+    found = later.groupBy("doc", "print").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("runs"))
+
+    def unite(batches):
+        for batch in batches:
+            blocks = [_united(b.values.to_numpy(), e.values.to_numpy()) for b, e in zip(batch["begin"], batch["end"])]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc"], batch["print"], *[pa.array([x[k] for x in blocks], pa.list_(pa.int32())) for k in (0, 1)]], batch.schema.names)
+
+    gone = found.select("doc", "print", F.col("runs.begin").alias("begin"), F.col("runs.end").alias("end")).mapInArrow(
+        unite, "doc long, print long, begin array<int>, end array<int>")
+    gone = gone.select(F.col("doc").alias("_doc"), F.col("print").alias("_print"), F.arrays_zip("begin", "end").alias("_gone"))
+    joined = docs.join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_print")), "left")
     left = F.filter(lines, lambda s, i: ~F.exists("_gone", lambda g: (i >= g["begin"]) & (i < g["end"])))
     kept = F.when(F.col("_gone").isNull(), lines).otherwise(left)
     sizes = F.coalesce(F.size(lines), F.lit(0)), F.coalesce(F.size(lines) - F.size(kept), F.lit(0))
@@ -56,46 +72,28 @@ def remove_shared_lines(docs: DataFrame, least_chars: int = 100) -> DataFrame:
     return joined.select(*columns, F.col("_lines").alias("n_lines"), F.col("_removed").alias("n_removed"))
 
 
-def common_blocks(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Ranges of ``b`` that patience diff aligns with equal runs of ``a``."""
-    head = 0
-    while head < min(len(a), len(b)) and a[head] == b[head]:
-        head += 1
-    tail = 0
-    while tail < min(len(a), len(b)) - head and a[-1 - tail] == b[-1 - tail]:
-        tail += 1
-    out = [(0, head)] if head else []
-    once_a = {x: i for i, x in enumerate(a) if x}
-    count_a, count_b = Counter(a), Counter(b)
-    anchors = [(once_a[x], j) for j, x in enumerate(b) if x and count_b[x] == 1 and count_a[x] == 1]
-    end = head
-    for i, j in _rising([p for p in anchors if head <= p[0] < len(a) - tail and head <= p[1] < len(b) - tail]):
-        if j < end:
-            continue
-        start, stop, ahead = j, j + 1, i + 1
-        back = i
-        while start > end and back > 0 and a[back - 1] == b[start - 1]:
-            start, back = start - 1, back - 1
-        while stop < len(b) - tail and ahead < len(a) and a[ahead] == b[stop]:
-            stop, ahead = stop + 1, ahead + 1
-        out.append((start, stop))
-        end = stop
-    if tail:
-        out.append((len(b) - tail, len(b)))
-    return out
-
-
-def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest choice of pairs whose first numbers rise (the second ones do already)."""
-    tops: list[int] = []
-    places: list[int] = []
-    before: list[int] = []
-    for n, (i, _) in enumerate(pairs):
-        at = bisect_left(tops, i)
-        tops[at:at + 1], places[at:at + 1] = [i], [n]
-        before.append(places[at - 1] if at else -1)
-    out, n = [], places[-1] if places else -1
-    while n >= 0:
-        out.append(pairs[n])
-        n = before[n]
-    return out[::-1]
+def _shortest_runs(hashes: np.ndarray, chars: np.ndarray, sizes: np.ndarray, least: int):
+    """(document, begin, end, hash, characters) of the shortest runs with ``least`` characters from each line on, and up to each line."""
+    stops = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    total = np.r_[0, np.cumsum(chars, dtype=np.int64)]
+    line = np.arange(len(hashes))
+    onwards = np.searchsorted(total, total[:-1] + least, side="left")
+    back = np.searchsorted(total, total[1:] - least, side="right") - 1
+    ahead = onwards <= stops[owner]
+    behind = (back >= (stops - sizes)[owner]) & (onwards[back] != line + 1)  # not the same run again
+    begin, end = np.r_[line[ahead], back[behind]], np.r_[onwards[ahead], line[behind] + 1]
+    # A sum of hashes times powers, divided by the first power, is the same wherever the run stands.
+    power = powers(len(hashes) + 1)
+    inverse = np.full(len(power), pow(int(powers(2)[1]), -1, 1 << 64), dtype=np.uint64)
+    inverse[0] = 1
+    inverse = np.cumprod(inverse, dtype=np.uint64)
+    sums = np.r_[np.uint64(0), np.cumsum(mix(hashes + np.uint64(1)) * power[:-1], dtype=np.uint64)]
+    return np.r_[owner[ahead], owner[behind]], begin, end, mix((sums[end] - sums[begin]) * inverse[begin]), total[end] - total[begin]
+
+
+def _united(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges, sorted by their begin, with those that touch or overlap made one."""
+    reach = np.maximum.accumulate(end)
+    heads = np.flatnonzero(np.r_[True, begin[1:] > reach[:-1]])
+    return begin[heads], reach[np.r_[heads[1:] - 1, len(end) - 1]]
