@@ -26,16 +26,25 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return judge(materialize(measure(docs.select(*COLUMNS)))).where("kept").select(*COLUMNS)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows, saved with a number each as doc_id, so that repeated rows and those without doc_id count as well.
+
+    ``own_id`` keeps the doc_id they came with.
+    """
+    return materialize(docs.select(*COLUMNS).withColumns({"own_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; one of which nothing is left goes."""
-    left = remove_shared_lines(docs.select(*COLUMNS)).where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    """Documents without passages that an earlier row holds; one of which nothing is left goes."""
+    left = remove_shared_lines(numbered(docs)).where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    return left.withColumns({"doc_id": F.col("own_id"), "n_chars": F.length("text").cast("long")}).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(gone, "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each group of near duplicates."""
+    rows = numbered(docs)
+    gone = near_duplicates(rows).where("not kept").select("doc_id")
+    return rows.join(gone, "doc_id", "left_anti").withColumn("doc_id", F.col("own_id")).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
