@@ -63,7 +63,9 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, least_docs: int
     The base rule rejects texts under 50 words and those that mostly repeat
     themselves; only texts that pass it shape the thresholds.  A source with
     fewer than ``least_docs`` of them in a language uses the merged sketches
-    of that language.  Null languages and sources are groups of their own.
+    of that language, and no source's limits are wider than those, so a bad
+    source can't excuse itself.  Null languages and sources are groups of
+    their own.
     """
     m = F.col("measures")
     failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
@@ -74,13 +76,18 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, least_docs: int
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(f"s{i}").alias(f"l{i}") for i in range(len(rules))])
     groups = by_source.withColumnsRenamed({"lang": "_lang", "source": "_source"}).join(
         by_lang, F.col("_lang").eqNullSafe(F.col("lang"))).drop("lang")
-    limits = []
-    for i, r in enumerate(rules):
-        sketch = F.when(F.col("docs") >= least_docs, F.col(f"s{i}")).otherwise(F.col(f"l{i}"))
+
+    def bounds(sketch: str, r: Rule) -> tuple[Column, Column]:
         q1, mid, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        limits.append((mid + F.greatest(r.spreads * (q3 - mid), F.lit(r.least))).alias(f"high{i}"))
         low = mid - F.greatest(r.spreads * (mid - q1), F.lit(r.least)) if r.low else F.lit(0.0)
-        limits.append(low.alias(f"low{i}"))
+        return low, mid + F.greatest(r.spreads * (q3 - mid), F.lit(r.least))
+
+    limits = []
+    for i, r in enumerate(rules):
+        (low, high), (lang_low, lang_high) = bounds(f"s{i}", r), bounds(f"l{i}", r)
+        many = F.col("docs") >= least_docs
+        limits.append(F.when(many, F.greatest(low, lang_low)).otherwise(lang_low).alias(f"low{i}"))
+        limits.append(F.when(many, F.least(high, lang_high)).otherwise(lang_high).alias(f"high{i}"))
     limits = groups.select("_lang", "_source", *limits)
     within = F.lit(True)
     for i, x in enumerate(shares):
