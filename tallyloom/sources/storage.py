@@ -37,7 +37,7 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/tallyloom/{name}-{uuid.uuid4().hex}"
 
 
-_made: dict[int, str] = {}
+_made: set[str] = set()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
     path = fresh_path(spark, "stage")
     df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
-    _made[id(table)] = path
+    _made.add(path)
     table._stage_path = path
     return table
 
@@ -60,9 +60,17 @@ def materialize(df: DataFrame) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Delete tables that :func:`materialize` wrote in this process; other DataFrames are left alone."""
     for table in tables:
-        path = getattr(table, "_stage_path", None)
-        if path is None or _made.pop(id(table), None) != path:
-            continue
-        jvm = table.sparkSession._jvm
-        where = jvm.org.apache.hadoop.fs.Path(path)
-        where.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(where, True)
+        discard_paths(table.sparkSession, {getattr(table, "_stage_path", None)})
+
+
+def materialized_paths() -> frozenset[str]:
+    """Where the tables lie that :func:`materialize` wrote in this process and nobody has discarded."""
+    return frozenset(_made)
+
+
+def discard_paths(spark: SparkSession, paths: set[str | None] | frozenset[str]) -> None:
+    """Delete those of :func:`materialized_paths` that are in ``paths``."""
+    for path in _made & set(paths):
+        _made.remove(path)
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
