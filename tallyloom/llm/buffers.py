@@ -50,6 +50,14 @@ def powers(n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each string; none may be empty."""
+    lengths = np.diff(starts)
+    place = np.arange(len(data)) - np.repeat(starts[:-1], lengths)
+    values = _BYTE_VALUES[data] * powers(int(lengths.max(initial=0)))[place]
+    return mix(np.add.reduceat(values, starts[:-1])) if len(lengths) else np.zeros(0, dtype=np.uint64)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(64-bit hash of every word, index of its text); words are runs without ASCII white space."""
     if not len(data):

@@ -48,10 +48,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids; filters on doc_id reach the stripes."""
     schema = "doc_id long, start_in_file long, n_tokens long, ids array<int>"
-    rows = spark.read.schema(schema).orc(path).withColumn("_file", F.col("_metadata.file_name"))
-    # Files are named by partition, hence in document order.
-    totals = spark.read.schema(schema).orc(path).groupBy(F.col("_metadata.file_name").alias("_file")).agg(F.sum("n_tokens").alias("_sum"))
+    # Files are numbered by partition, hence in document order.
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    rows = spark.read.schema(schema).orc(path).withColumn("_file", number)
+    totals = spark.read.schema(schema).orc(path).groupBy(number.alias("_file")).agg(F.sum("n_tokens").alias("_sum"))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("_file", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base"))
-    return rows.join(bases, "_file").select(
+    # One small row per file: broadcast, so that no ids are shuffled.
+    return rows.join(F.broadcast(bases), "_file").select(
         "doc_id", (F.col("start_in_file") + F.col("_base")).alias("start"), "n_tokens", "ids")

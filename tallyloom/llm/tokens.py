@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallyloom.llm.buffers import text_bytes
+from tallyloom.llm.buffers import string_hashes, text_bytes
 
-CACHED_PIECES = 800_000
+CACHED_PIECES = 2_000_000
 _JOINED = 64
 
 
@@ -28,24 +28,33 @@ def encoder(path: str) -> Encoder:
 
 
 class Encoder:
-    """Ids of a column of texts; keeps the ids of up to ``CACHED_PIECES`` pieces."""
+    """Ids of a column of texts; keeps the ids of up to ``CACHED_PIECES`` pieces, known by 64-bit hashes."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        suffix = tokenizer.model.end_of_word_suffix or ""
+        #: Bytes that each id stands for; byte-level vocabularies write a byte as one character.
+        self.widths = np.zeros(tokenizer.get_vocab_size(), dtype=np.int64)
+        for token, number in tokenizer.get_vocab().items():
+            self.widths[number] = len(token.removesuffix(suffix))
+        #: White space at the start of a piece that no id stands for.
+        self.dropped = 2 - int(self.widths[tokenizer.encode(" a", add_special_tokens=False).ids].sum())
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        #: Hashes of the pieces whose ids are kept, in order, and the number of each; ends[i] is where the ids of piece i start.
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.number = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.ends = [0]
+        self.ends = np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, each followed by ``end_id``; where each text starts, the end at last)."""
         data, starts = text_bytes(texts)
         cuts = _cuts(data, starts)
         pieces = _encoded(data, cuts)
-        order = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()] if len(cuts) > 1 else np.zeros(0, int)
-        ends = np.asarray(self.ends)
+        order = self._numbers(pieces.dictionary)[pieces.indices.to_numpy()] if len(cuts) > 1 else np.zeros(0, int)
+        ends = self.ends
         lengths = ends[order + 1] - ends[order]
         first = np.searchsorted(cuts[:-1], starts)
         before = np.r_[0, np.cumsum(lengths)]
@@ -57,37 +66,62 @@ class Encoder:
         out[np.repeat(place, lengths) + within] = self.ids[np.repeat(ends[order], lengths) + within]
         return out, begins
 
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
-        if len(self.number) + len(pieces) > CACHED_PIECES:
+    def _numbers(self, pieces: pa.LargeStringArray) -> np.ndarray:
+        """The number of each piece among those whose ids are kept."""
+        if len(self.known) + len(pieces) > CACHED_PIECES:
             self._forget()
-        found = [self.number.get(p, -1) for p in pieces]
-        missing = [p for p, n in zip(pieces, found) if n < 0]
-        if missing:
-            self._add(missing)
-            found = [self.number[p] for p in pieces]
-        return np.asarray(found, dtype=np.int64)
-
-    def _add(self, pieces: list[str]) -> None:
-        """Encode pieces many at a time, as one text where its cuts are safe, and alone elsewhere."""
-        inner = [p for p in pieces if p[0] in " \n" and p[-1].isascii() and p[-1].isprintable() and p[-1] != " "]
-        known = set(inner)
-        alone = [p for p in pieces if p not in known]
-        groups = [inner[i : i + _JOINED] for i in range(0, len(inner), _JOINED)]
-        for group, found in zip(groups, self.tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)):
-            at = np.cumsum([0, *map(len, group)])
-            owner = np.searchsorted(at, np.asarray([o[1] for o in found.offsets], dtype=np.int64), side="left")
-            self._store(group, found.ids, np.searchsorted(owner, np.arange(1, len(group) + 1), side="right"))
-        for piece, found in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False)):
-            self._store([piece], found.ids, [len(found.ids)])
-
-    def _store(self, pieces: list[str], ids: list[int], ends) -> None:
-        base = self.ends[-1]
-        if base + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), dtype=np.uint32)])
-        self.ids[base : base + len(ids)] = ids
-        for piece, end in zip(pieces, ends):
-            self.number[piece] = len(self.ends) - 1
-            self.ends.append(base + int(end))
+        data, starts = text_bytes(pieces)
+        hashes = string_hashes(data, starts)
+        place = np.searchsorted(self.known, hashes)
+        found = np.full(len(pieces), -1)
+        there = np.flatnonzero(place < len(self.known))
+        there = there[self.known[place[there]] == hashes[there]]
+        found[there] = self.number[place[there]]
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            # Pieces between a space or line feed and a sure non-space can be encoded many at a time.
+            first, last = data[starts[missing]], data[starts[missing + 1] - 1]
+            inner = np.isin(first, (10, 32)) & (last > 32) & (last < 127)
+            for some, many in ((missing[inner], _JOINED), (missing[~inner], 1)):
+                found[some] = len(self.ends) - 1 + np.arange(len(some))
+                self._add(pieces.take(pa.array(some)), many)
+            missing = missing[np.argsort(hashes[missing])]
+            self.number = np.insert(self.number, place[missing], found[missing])
+            self.known = np.insert(self.known, place[missing], hashes[missing])
+        return found
+
+    def _add(self, pieces: pa.LargeStringArray, many: int) -> None:
+        """Encode pieces, ``many`` as one text, and keep their ids in order."""
+        data, starts = text_bytes(pieces)
+        cuts = np.r_[np.arange(0, len(pieces), many), len(pieces)]
+        raw, at = data.tobytes(), starts[cuts].tolist()
+        texts = [raw[a:b].decode() for a, b in zip(at, at[1:])]
+        ids, counts = [], []
+        for i, found in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            own = np.array(found.ids, dtype=np.uint32)
+            if many == 1:
+                ids.append(own)
+                counts.append([len(own)])
+                continue
+            # Ids are dealt to pieces by the bytes they stand for.
+            first, last = cuts[i], cuts[i + 1]
+            ends = np.cumsum(np.diff(starts[first : last + 1]) - self.dropped)
+            reached = np.r_[0, np.cumsum(self.widths[own])]
+            stops = np.searchsorted(reached, ends)
+            if reached[-1] == ends[-1] and (reached[stops] == ends).all():
+                ids.append(own)
+                counts.append(np.diff(np.r_[0, stops]))
+            else:  # a piece changes its length when it is normalized
+                alone = self.tokenizer.encode_batch_fast(pieces[first:last].to_pylist(), add_special_tokens=False)
+                ids += [np.array(x.ids, dtype=np.uint32) for x in alone]
+                counts.append([len(x.ids) for x in alone])
+        if not ids:
+            return
+        base, new = self.ends[-1], np.concatenate(ids)
+        if base + len(new) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(new), dtype=np.uint32)])
+        self.ids[base : base + len(new)] = new
+        self.ends = np.r_[self.ends, base + np.cumsum(np.concatenate(counts))]
 
 
 def pieces_of(data: np.ndarray, starts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
