@@ -10,22 +10,19 @@ distance meet under some key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.buffers import mix, slices, text_bytes, word_hashes
-from tallyloom.llm.components import connected_components
+from tallyloom.llm.buffers import mix
+from tallyloom.llm.linking import link_sets
+from tallyloom.llm.shingles import distinct_shingles, parity_sketches, parts, set_prints
 from tallyloom.sources.storage import discard, materialize
 
-_DOC_BITS = np.uint64(14)
-SKETCH = 16  # 64-bit words in the parity sketch of a set
-
 
 @dataclass(frozen=True)
 class Signatures:
@@ -63,143 +60,33 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, signatures: S
 
 
 def _link_sets(docs: DataFrame, sets: DataFrame, percent: int, signatures: Signatures) -> DataFrame:
-    """(node, component) of sets that have a link.
-
-    Within a bucket, documents are compared with a few pivots first, then with
-    four times as many, and so on; pairs already known to be connected are
-    skipped.  A bucket leaves when it is one component or all its pairs have
-    been compared, so no link is lost, and a large family of near copies costs
-    a few comparisons per member instead of all its pairs.  Members of such a
-    family that link with nobody do meet each other; parity sketches rule out
-    nearly all of those pairs inside the join, before any set is read.
-    """
-    filed = sets.select(F.explode("keys").alias("key"), "doc")
+    """(node, component) of sets that have a link; only sets that share a key with another are read in full."""
+    filed = sets.select(F.explode("keys").alias("key"), "doc", F.floor(F.col("n_shingles") * 100 / percent).cast("int").alias("most"))
     shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     buckets = materialize(filed.join(shared, "key"))
-    # A document in many large buckets lies in the middle of a family and makes a good pivot.
-    central = materialize(buckets.groupBy("doc").agg(F.sum("members").alias("weight")))
-    content = materialize(_shingle_sets(
-        docs.select(F.col("doc_id").cast("long"), "text").join(
-            central.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), signatures.words))
-    sketches = content.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("size"), "sketch").dropDuplicates(["doc"])
-    largest = buckets.agg(F.max("members")).first()[0] or 0
-    components = connected_components(buckets.select(F.lit(0).alias("src"), F.lit(0).alias("dst")).limit(0))
-    left = materialize(buckets.join(central, "doc"))
-    discard(buckets, central)
-    compared, pivots = 0, 1
-    while compared + 1 < largest:
-        named = left.drop("component").join(components.withColumnRenamed("node", "doc"), "doc", "left")
-        named = named.withColumn("component", F.coalesce("component", "doc"))
-        if compared:
-            named = _several_components(named.where(F.col("members") > compared + 1))
-        named = materialize(named)
-        discard(left)
-        left = named
-        if left.isEmpty():
-            break
-        order = Window.partitionBy("key").orderBy(F.desc("weight"), "doc")
-        chosen = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-        chosen = chosen.where(F.col("rank") > compared).join(sketches, "doc").select(
-            "key", F.col("doc").alias("pivot"), F.col("component").alias("pivot_component"),
-            F.col("size").alias("pivot_size"), F.col("sketch").alias("pivot_sketch"))
-        pairs = named.join(sketches, "doc").join(chosen, "key").where("component != pivot_component").where(_may_link(percent))
-        pairs = pairs.select(
-            F.least("doc", "pivot").alias("src"), F.greatest("doc", "pivot").alias("dst"),
-            F.least("component", "pivot_component").alias("src_component"),
-            F.greatest("component", "pivot_component").alias("dst_component")).distinct()
-        components = _merged(components, _confirmed(pairs, content, percent))
-        compared, pivots = pivots, pivots * 4
-    discard(left, content)
+    # A document in many large buckets lies in the middle of a family.
+    central = buckets.groupBy("doc").agg((-F.sum("members")).alias("rank"))
+    text = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    content = materialize(_shingle_sets(text.join(central, "doc"), signatures.words).dropDuplicates(["doc"]))
+    components = link_sets(buckets.select("key", "doc", "most"), content, percent)
+    discard(buckets, content)
     return components
 
 
-def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
-    """``components`` after those that ``links`` connect have become one; only their names enter the graph."""
-    names = connected_components(links.select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct())
-    if names.isEmpty():
-        discard(names)
-        return components
-    renamed = components.join(names.select(F.col("node").alias("component"), F.col("component").alias("_name")), "component", "left")
-    renamed = renamed.select("node", F.coalesce("_name", "component").alias("component"))
-    # A document without links so far has no row yet; it is named by itself.
-    following = materialize(renamed.union(names.join(components.select("node"), "node", "left_anti").select("node", "component")))
-    discard(components, names)
-    return following
-
-
-def _several_components(named: DataFrame) -> DataFrame:
-    """Rows of buckets that hold more than one component."""
-    mixed = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    return named.join(mixed.select("key"), "key", "left_semi")
-
-
-def _may_link(percent: int) -> Column:
-    """False only for pairs that can't be similar enough.
-
-    Shingles that two sets share cancel out in the exclusive or of their
-    parity sketches, so its bits never outnumber the shingles in which the
-    sets differ, and linked sets differ in few.
-    """
-    differ = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("pivot_sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
-    return (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("pivot_size"))
-
-
-def _confirmed(pairs: DataFrame, content: DataFrame, percent: int) -> DataFrame:
-    a = content.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a"))
-    b = content.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b"))
-    both = pairs.join(a, "src").join(b, "dst")
-    # The smaller set over the larger bounds the similarity, before any set is compared.
-    both = both.where(100 * F.least(F.size("a"), F.size("b")) >= percent * F.greatest(F.size("a"), F.size("b")))
-    both = both.withColumn("common", F.size(F.array_intersect("a", "b")))
-    return both.where(100 * F.col("common") >= percent * (F.size("a") + F.size("b") - F.col("common")))
-
-
-def _distinct_shingles(part: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each distinct shingle, index of its text), ordered by text."""
-    data, starts = text_bytes(part["text"])
-    hashes, doc = word_hashes(data, starts)
-    counts = np.bincount(doc, minlength=part.num_rows)
-    shingles = hashes.copy()
-    ahead = np.arange(len(doc)) + words - 1
-    whole = ahead < len(doc)
-    whole[whole] = doc[ahead[whole]] == doc[whole]
-    for step in range(1, words):
-        # A text with too few words contributes all of them, as one shingle at its first word.
-        there = np.arange(len(doc)) + step < len(doc)
-        there[there] = doc[step:] == doc[:len(doc) - step]
-        at = np.flatnonzero(there)
-        shingles[at] = mix(shingles[at] * np.uint64(3) + hashes[at + step])
-    first = np.r_[True, doc[1:] != doc[:-1]] if len(doc) else np.zeros(0, dtype=bool)
-    use = whole | (first & (counts[doc] < words))
-    shift = np.uint64(64) - _DOC_BITS
-    keys = np.sort((doc[use].astype(np.uint64) << shift) | (shingles[use] >> _DOC_BITS))
-    keys = keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
-    return mix(keys & np.uint64((1 << int(shift)) - 1)), (keys >> shift).astype(np.int64)
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            for at in range(0, part.num_rows, 1 << int(_DOC_BITS)):
-                yield part.slice(at, 1 << int(_DOC_BITS))
-
-
 def _fingerprints(docs: DataFrame, s: Signatures) -> DataFrame:
     """doc_id, n_shingles, a 128-bit print of the set, and the keys under which it is filed."""
     factors = np.random.default_rng(7).integers(1, 2**63, s.chunks * s.chunk_size, dtype=np.uint64) | np.uint64(1)
     kept = list(combinations(range(s.chunk_size), s.chunk_size - s.errors))
 
     def run(batches):
-        for part in _parts(batches):
-            hashes, doc = _distinct_shingles(part, s.words)
+        for part in parts(batches):
+            hashes, doc = distinct_shingles(part, s.words)
             sizes = np.bincount(doc, minlength=part.num_rows)
             full = np.flatnonzero(sizes)
-            fp = np.zeros((2, part.num_rows), dtype=np.uint64)
+            fp = set_prints(hashes, sizes)
             keys = np.zeros((len(full), s.chunks * len(kept)), dtype=np.uint64)
             if len(full):
                 heads = np.cumsum(sizes[full]) - sizes[full]
-                fp[0, full] = np.add.reduceat(hashes, heads)
-                fp[1, full] = np.bitwise_xor.reduceat(mix(hashes), heads)
                 signature = np.stack([np.minimum.reduceat(hashes * f, heads) for f in factors], axis=1)
                 signature = mix(signature) & np.uint64(0xFFFF)
                 for k, (chunk, places) in enumerate((c, p) for c in range(s.chunks) for p in kept):
@@ -217,18 +104,17 @@ def _fingerprints(docs: DataFrame, s: Signatures) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, its distinct shingles as 32-bit hashes, and their parity sketch: each shingle flips one bit."""
+    """The distinct shingles of documents (doc, text, rank) as 32-bit hashes, with their sketches."""
 
     def run(batches):
-        for part in _parts(batches):
-            hashes, doc = _distinct_shingles(part, words)
-            ends = np.cumsum(np.bincount(doc, minlength=part.num_rows))
+        for part in parts(batches):
+            hashes, doc = distinct_shingles(part, words)
+            sizes = np.bincount(doc, minlength=part.num_rows)
             short = (hashes >> np.uint64(32)).astype(np.uint32)
-            sketch = np.zeros(part.num_rows * SKETCH, dtype=np.uint64)
-            np.bitwise_xor.at(sketch, doc * SKETCH + (short >> 6) % SKETCH, np.uint64(1) << (short & 63).astype(np.uint64))
             yield pa.RecordBatch.from_arrays([
-                part["doc_id"], pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), short.view(np.int32)),
-                pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * SKETCH, sketch.view(np.int64)),
-            ], ["doc_id", "shingles", "sketch"])
+                part["doc"], part["rank"], pa.array(sizes.astype(np.int32)), pa.array(np.zeros(part.num_rows, dtype=np.int32)),
+                pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), short.view(np.int32)),
+                parity_sketches(short, doc, part.num_rows),
+            ], ["doc", "rank", "size", "unshared", "elements", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles array<int>, sketch array<long>")
+    return docs.mapInArrow(run, "doc long, rank long, size int, unshared int, elements array<int>, sketch binary")
