@@ -18,16 +18,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     share as many words as all documents have.  No source repeats its
     documents more than ``most_repeats`` times; what it can't fill goes to the
     others by weight.  Each source's documents are shuffled (by ``seed``) and
-    queue up, once per repeat; a document's virtual finish time is the words
-    of its source up to its end, divided by the source's target.  The mix
-    takes documents by finish time until the budget is used up.  Null and
-    blank texts have size 0 and are taken 0 times.  Repeated rows queue up
-    like others.  Other columns are ignored; one row is held on the driver
+    queue up, once per repeat; a document's virtual time is the words of its
+    source up to its middle, divided by the source's target.  The mix takes
+    documents by that time until the budget is used up, so a source misses
+    its target by about half a document at most.  Null and blank texts have
+    size 0 and are taken 0 times.  Repeated rows and rows without doc_id queue
+    up like others.  Other columns are ignored; one row is held on the driver
     per source.
     """
     sized = materialize(docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")))
     totals = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     names = sorted(totals, key=lambda s: (s is None, s))
     targets = share([totals[s] for s in names], [weights[i % len(weights)] for i in range(len(names))], most_repeats)
@@ -36,11 +38,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
         [(s, i, totals[s], t, b) for i, (s, t, b) in enumerate(zip(names, targets, before))],
         "name string, turn int, source_size long, target double, source_before long")
     rows = sized.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    queue = running_total(rows, ["turn", F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size"], "size")
+    queue = running_total(rows, ["turn", "draw", "doc_id", "size"], "size")
     queue = queue.withColumn("place", F.col("before") - F.col("source_before"))
 
     def finish(repeat):
-        return (repeat * F.col("source_size") + F.col("place") + F.col("size")) / F.col("target")
+        return (repeat * F.col("source_size") + F.col("place") + F.col("size") / 2) / F.col("target")
 
     def ticket(repeat):
         return F.struct(finish(repeat).alias("finish"), "turn", "place", F.lit(repeat).alias("repeat") if isinstance(repeat, int) else repeat)
