@@ -13,6 +13,7 @@ from tallyloom.llm.line_overlap import remove_shared_lines
 from tallyloom.llm.mixing import mix_sources
 from tallyloom.llm.near_duplicates import Signatures, near_duplicates
 from tallyloom.llm.neighbours import nearest
+from tallyloom.llm.ngram_join import join_on_ngrams
 from tallyloom.llm.packing import pack
 from tallyloom.llm.quality import COUNTS, judge, measure
 from tallyloom.llm.repeats import remove_repeats
@@ -33,6 +34,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"), 80, Signatures(words=2))
 
 
+def documents_joined_on_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents linked by 90 % of their three-word n-grams, with the group of each."""
+    return join_on_ngrams(read_table(spark, tables_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents packed with related ones into sequences of 2048 tokens: a row per piece, with a checksum of its ids."""
     pieces = pack(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
@@ -99,6 +105,10 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of each document without strings of 400 bytes that occur elsewhere too: sizes and a checksum."""
+    """What is left of each document without strings of 400 bytes that occur elsewhere too: sizes, a checksum and the text.
+
+    A character that a removed string cuts shows as U+FFFD in the text.
+    """
     left = remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -2,7 +2,10 @@
 
 import pytest
 
-from corpus_pipeline import drop_shared_lines, keep_one_of_each_group
+from pyspark.sql import functions as F
+
+from corpus_pipeline import drop_shared_lines, keep_one_of_each_group, mix, run
+from tallyloom.sources.storage import materialized_paths
 from tests.llm.test_operators import prose
 
 
@@ -11,3 +14,23 @@ def test_copies_go_whatever_their_doc_id(spark, stage):
     rows = [(i, prose(n, 80), "en", "a", 0) for i, n in [(1, 1), (1, 1), (None, 2), (None, 2), (None, 3), (4, 3), (5, 4)]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     assert sorted(r.text for r in stage(spark, docs, "").collect()) == sorted(prose(n, 80) for n in (1, 2, 3, 4))
+
+
+def test_whole_run_leaves_no_working_tables(spark, scratch_dir):
+    rows = [(None if i % 7 == 0 else i, None if i % 50 == 0 else prose(i % 90, 60 + i % 40), "en", [None, "a", "b"][i % 3], 0) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    before = materialized_paths()
+    packed = run(spark, scratch_dir)
+    assert packed.where("length > 0").count() and materialized_paths() - before == {packed._stage_path}
+    docs.limit(0).write.parquet(f"{scratch_dir}/none/documents.parquet")
+    assert run(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_rows_without_an_id_are_mixed_like_others(spark):
+    # Source a has no ids, and its target is three times its size.
+    rows = [(None, prose(i, 1 + i % 9), "en", "a", 0) for i in range(60)] + [(i, prose(i, 10), "en", "b", 0) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    words = {r.source: r.words for r in mix(spark, docs, "").groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("words")).collect()}
+    total = sum(1 + i % 9 for i in range(60))
+    assert abs(words["a"] - min(3 * total, (total + 2000) * 5 / 7)) <= 9 and abs(words["b"] - (total + 2000 - min(3 * total, (total + 2000) * 5 / 7))) <= 10
