@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.buffers import mix
 from tallyloom.llm.linking import link_sets
 from tallyloom.llm.shingles import distinct_shingles, parity_sketches, parts, set_prints
 from tallyloom.sources.storage import discard, materialize
 
+PACKED = "part int, sets array<long>, sizes array<int>, counts array<int>, ngrams array<long>"
 _LEVEL_BITS = 55  # below them an n-gram's hash, above them how frequent it is
 
 
@@ -43,17 +45,13 @@ def join_on_ngrams(docs: DataFrame, similarity_percent: int = 90, words: int = 3
     filled = prints.where("n_shingles > 0 and doc_id is not null")
     names = materialize(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc")))
     count = prints.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = (
-        docs.where("doc_id is not null").mapInArrow(
-            _dealt(words, 1 + count // part_ngrams), "part int, sets array<long>, sizes array<int>, counts array<int>, ngrams array<int>")
-        .groupBy("part").applyInArrow(_shared_ngrams, "set_id long, size int, ngrams array<long>")
-        .groupBy("set_id").agg(F.first("size").alias("size"), F.sort_array(F.flatten(F.collect_list("ngrams"))).alias("elements"))
-        .withColumn("unshared", F.col("size") - F.size("elements"))
-        # Of a prefix, only what other documents hold as well can match.
-        .withColumn("prefix", F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - F.col("unshared"))
-        .where("prefix > 0").join(names, "set_id"))
-    sets = materialize(shared.mapInArrow(
-        _sketched, "doc long, size int, unshared int, prefix int, elements array<long>, sketch binary").withColumn("rank", F.col("unshared")))
+    n_parts = 1 + count // part_ngrams
+    found = (
+        docs.where("doc_id is not null").mapInArrow(_dealt(words, n_parts), PACKED)
+        .groupBy("part").applyInArrow(_shared_ngrams(n_parts), PACKED)
+        .groupBy("part").applyInArrow(
+            _candidates(percent), "set_id long, size int, unshared int, prefix int, elements array<long>, sketch binary"))
+    sets = materialize(found.join(names, "set_id").withColumn("rank", F.col("unshared")))
     rest = F.col("size") - F.col("unshared") - F.col("place")
     filed = sets.select("doc", "size", "unshared", F.posexplode(F.slice("elements", 1, F.col("prefix"))).alias("place", "key"))
     filed = filed.select("key", "doc", (F.floor(rest * (100 + percent) / percent) - F.col("size")).cast("int").alias("most"))
@@ -81,57 +79,84 @@ def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _dealt(words: int, n_parts: int):
-    """For mapInArrow: n-grams dealt to parts by their hash; a row holds those of one part, set by set."""
+    """For mapInArrow: n-grams dealt to parts by their hash."""
 
     def run(batches):
         for batch in parts(batches):
             hashes, doc = distinct_shingles(batch, words)
             sizes = np.bincount(doc, minlength=batch.num_rows)
-            ids = _set_ids(hashes, sizes)
             part = (hashes >> np.uint64(32)) % np.uint64(n_parts)
-            order = np.argsort(part, kind="stable")
-            part, doc, low = part[order], doc[order], hashes[order].astype(np.uint32).view(np.int32)
-            runs = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (doc[1:] != doc[:-1])]) if len(part) else np.zeros(0, int)
-            rows = np.flatnonzero(np.r_[True, part[runs][1:] != part[runs][:-1]]) if len(runs) else np.zeros(0, int)
-            per_run = np.r_[rows, len(runs)].astype(np.int32)
-            per_ngram = np.r_[runs[rows], len(part)].astype(np.int32)
-            owner = doc[runs]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(part[runs[rows]].astype(np.int32)),
-                pa.ListArray.from_arrays(per_run, pa.array(ids[owner])),
-                pa.ListArray.from_arrays(per_run, pa.array(sizes[owner].astype(np.int32))),
-                pa.ListArray.from_arrays(per_run, pa.array(np.diff(np.r_[runs, len(part)]).astype(np.int32))),
-                pa.ListArray.from_arrays(per_ngram, pa.array(low)),
-            ], ["part", "sets", "sizes", "counts", "ngrams"])
+            low = (hashes & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            yield from _packed(part, doc, low, _set_ids(hashes, sizes), sizes).to_batches()
 
     return run
 
 
-def _shared_ngrams(rows: pa.Table) -> pa.Table:
-    """The n-grams of one part that several sets hold, as lists per set; equal sets count as one."""
+def _packed(part: np.ndarray, owner: np.ndarray, ngrams: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> pa.Table:
+    """A row per part with its n-grams, set by set; ``owner`` tells the place of each n-gram's set in ``ids`` and ``sizes``."""
+    order = np.argsort((part.astype(np.uint64) << np.uint64(32)) | owner.astype(np.uint64))
+    part, owner = part[order], owner[order]
+    runs = _starts(part, owner)
+    rows = _starts(part[runs])
+    per_run, per_ngram = np.r_[rows, len(runs)].astype(np.int32), np.r_[runs[rows], len(part)].astype(np.int32)
+    return pa.table({
+        "part": pa.array(part[runs[rows]].astype(np.int32)),
+        "sets": pa.ListArray.from_arrays(per_run, pa.array(ids[owner[runs]])),
+        "sizes": pa.ListArray.from_arrays(per_run, pa.array(sizes[owner[runs]].astype(np.int32))),
+        "counts": pa.ListArray.from_arrays(per_run, pa.array(np.diff(np.r_[runs, len(part)]).astype(np.int32))),
+        "ngrams": pa.ListArray.from_arrays(per_ngram, pa.array(ngrams[order]))})
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(n-grams, place of each one's set, ids of the sets, their sizes); equal sets count as one."""
     flat = {c: np.concatenate([x.flatten().to_numpy() for x in rows[c].chunks]) for c in ("sets", "sizes", "counts", "ngrams")}
     ids, at, owner = np.unique(flat["sets"], return_index=True, return_inverse=True)
-    size = flat["sizes"][at]
-    keys = (flat["ngrams"].view(np.uint32).astype(np.uint64) << np.uint64(32)) | np.repeat(owner, flat["counts"]).astype(np.uint64)
-    keys = np.unique(keys)
-    ngram, owner = keys >> np.uint64(32), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    heads = np.flatnonzero(np.r_[True, ngram[1:] != ngram[:-1]])
-    holders = np.diff(np.r_[heads, len(ngram)])
-    holders = np.repeat(holders, holders)
-    level = np.floor(8 * np.log2(holders)).astype(np.int64)
-    value = (level << _LEVEL_BITS) | (rows["part"][0].as_py() << 32) | ngram.astype(np.int64)
-    several = holders > 1
-    order = np.argsort(owner[several], kind="stable")
-    value, owner = value[several][order], owner[several][order]
-    runs = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else np.zeros(0, int)
-    lists = pa.ListArray.from_arrays(np.r_[runs, len(owner)].astype(np.int32), pa.array(value))
-    return pa.table({"set_id": ids[owner[runs]], "size": size[owner[runs]], "ngrams": lists})
-
-
-def _sketched(batches):
-    for batch in batches:
-        lists = batch["elements"]
-        owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-        values = lists.flatten().to_numpy().view(np.uint64)
-        columns = {c: batch[c] for c in ("doc", "size", "unshared", "prefix", "elements")}
-        yield pa.RecordBatch.from_pydict(columns | {"sketch": parity_sketches(values, owner, batch.num_rows)})
+    return flat["ngrams"], np.repeat(owner, flat["counts"]), ids, flat["sizes"][at]
+
+
+def _shared_ngrams(n_parts: int):
+    """For applyInArrow: the n-grams of one part that several sets hold, rare ones with small numbers, dealt to parts by set."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        ngrams, owner, ids, sizes = _unpacked(rows)
+        keys = np.unique((ngrams.astype(np.uint64) << np.uint64(32)) | owner.astype(np.uint64))
+        ngram, owner = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        holders = np.diff(np.r_[_starts(ngram), len(ngram)])
+        holders = np.repeat(holders, holders)
+        level = np.floor(8 * np.log2(holders)).astype(np.int64)
+        value = (level << _LEVEL_BITS) | (rows["part"][0].as_py() << 32) | ngram
+        several = holders > 1
+        owner = owner[several]
+        return _packed(mix(ids.view(np.uint64))[owner] % np.uint64(n_parts), owner, value[several], ids, sizes)
+
+    return run
+
+
+def _candidates(percent: int):
+    """For applyInArrow: the sets of one part that may have a partner, with their shared n-grams, rarest first.
+
+    Of a prefix, only n-grams that other documents hold as well can match; a
+    set whose prefix has none of them is left out.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        ngrams, owner, ids, sizes = _unpacked(rows)
+        unshared = sizes - np.bincount(owner, minlength=len(ids))
+        prefix = sizes * (100 - percent) // 100 + 1 - unshared
+        keep = prefix > 0
+        ngrams, owner = ngrams[keep[owner]], (np.cumsum(keep) - 1)[owner[keep[owner]]]
+        order = np.lexsort((ngrams, owner))
+        ngrams, owner, sets = ngrams[order], owner[order], np.count_nonzero(keep)
+        ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=sets))].astype(np.int32)
+        return pa.table({
+            "set_id": ids[keep], "size": sizes[keep], "unshared": unshared[keep].astype(np.int32), "prefix": prefix[keep].astype(np.int32),
+            "elements": pa.ListArray.from_arrays(ends, pa.array(ngrams)), "sketch": parity_sketches(ngrams, owner, sets)})
+
+    return run
