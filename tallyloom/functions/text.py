@@ -29,6 +29,9 @@ TOKEN = r"[^ \t\n\r\f]+"
 PUNCT_CHARS = "_|$#<>^=[]*/\\,;.-:()?!\"'"
 PUNCT = r"[_|$#<>^=\[\]*/\\,;.\-:()?!\"']"
 
+# Up to this many keywords, a substring test and a regex for each are faster than taking all tokens apart.
+FEW_WORDS = 24
+
 # Lines made only of these characters are blank.
 BLANK = r"\A[ \t\f]*\z"
 
@@ -93,21 +96,22 @@ def whole_token_pattern(words: Sequence[str]) -> str:
 def keyword_hits(text: str | Column, words: Sequence[str]) -> Column:
     """Array of the tokens of a line that equal one of ``words`` exactly, in line order.
 
-    A cheap substring test guards the regex, so lines mentioning no keyword
-    never run it.
+    A few words are found by one regex, guarded by a cheap substring test, so
+    lines mentioning no keyword never run it.  The tokens of a line are looked
+    up in a hash set when there are more than ``FEW_WORDS``.
     """
     t = as_col(text)
-    maybe = None
-    for w in words:
-        c = t.contains(w)
-        maybe = c if maybe is None else (maybe | c)
+    if len(words) > FEW_WORDS:
+        return F.filter(tokens(t), lambda token: token.isin(list(words)))
     hits = F.regexp_extract_all(t, F.lit(whole_token_pattern(words)), 0)
-    return F.when(maybe, hits).otherwise(F.array().cast("array<string>"))
+    return F.when(keyword_mention(t, words), hits).otherwise(F.array().cast("array<string>"))
 
 
 def keyword_mention(text: str | Column, words: Sequence[str]) -> Column:
-    """Predicate: the line may hold one of ``words`` (substring test, no false negatives)."""
+    """Predicate: the line may hold one of ``words`` (no false negatives)."""
     t = as_col(text)
+    if len(words) > FEW_WORDS:
+        return F.size(keyword_hits(t, words)) > 0
     maybe = F.lit(False)
     for w in words:
         maybe = maybe | t.contains(w)

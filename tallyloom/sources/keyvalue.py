@@ -7,6 +7,8 @@ either field); reading splits at the first TAB only, so keys may hold spaces.
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +46,28 @@ def write_key_value(df: DataFrame, key: str, value: str, path: str, *, mode: str
 
     ``mode='errorifexists'`` (default) fails if the path exists; ``'overwrite'``
     replaces every earlier file there.  ``single_file`` writes one part file,
-    ordered by the UTF-8 bytes of the key when ``sort`` is set.  The
-    result is computed once and checked first, so a refused one writes nothing.
+    ordered by the UTF-8 bytes of the key when ``sort`` is set; all tasks sort
+    a range of keys each and join its lines to blocks, which one task writes.
+    The result is computed once and checked first, so a refused one writes
+    nothing.
     """
     out = df = materialize(df.select(key, value))
     check_writable(df, key, value)
+    lines = key_value_lines(out.orderBy(F.col(key)) if sort else out, key, value)
     if single_file:
-        out = out.repartition(1)
-        if sort:
-            out = out.sortWithinPartitions(F.col(key))
-    elif sort:
-        out = out.orderBy(F.col(key))
-    key_value_lines(out, key, value).write.mode(mode).text(path)
+        blocks = lines.mapInArrow(_blocks, "part int, block int, text string")
+        lines = blocks.repartition(1).sortWithinPartitions("part", "block").select("text")
+    lines.write.mode(mode).text(path)
     discard(df)
 
 
+def _blocks(batches):
+    for i, batch in enumerate(b for b in batches if b.num_rows):
+        yield pa.RecordBatch.from_pylist(
+            [{"part": TaskContext.get().partitionId(), "block": i, "text": "\n".join(batch["text"].to_pylist())}],
+            pa.schema([("part", pa.int32()), ("block", pa.int32()), ("text", pa.string())]))
+
+
 def write_key_value_folders(df: DataFrame, folder: str, key: str, value: str, path: str) -> None:
     """Replace ``path`` by one sub-folder of ``key TAB value`` text per value of the column ``folder``.
 
