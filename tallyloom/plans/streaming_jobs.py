@@ -23,10 +23,11 @@ Common shape:
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import base_name, is_hidden, keyword_mention, normalize, tokens
+from tallyloom.functions.text import base_name, is_hidden, keyword_hits, keyword_mention, normalize, tokens
 from tallyloom.operators.counts import count_by_label, line_keyword_counts
 from tallyloom.operators.ranking import dominant_keyword, ranking_signature
 from tallyloom.plans import corpus_jobs, reports, staged_jobs
@@ -205,6 +206,41 @@ def staged_ingest_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(_QUARANTINE).parquet(f"{out}/quarantine")
 
 
+_ALERTS = "upload_id bigint, path string, word string"
+
+
+def keyword_alerts(spark: SparkSession, tables_dir: str, out: str | None = None, max_files: int | None = None,
+                   list_id: int = 1, threshold: int = 5) -> DataFrame:
+    """(upload_id, path, word): one alert per upload and keyword, written once its lines hold the keyword ``threshold`` times.
+
+    An alert doesn't wait for the upload to be listed.  The count of each
+    upload and keyword is kept in the state store until the alert is out, and
+    then only that it is.  State, progress and the alerts written are committed
+    together, so a restart neither repeats nor loses one.
+    """
+    out = out or fresh_path(spark, "keyword_alerts")
+    words = keywords(spark, tables_dir, list_id)
+    lines = table_stream(spark, tables_dir, "page_lines", max_files).where(~is_hidden("path")).where(keyword_mention("text", words))
+    hits = lines.select("line_id", "upload_id", "path", keyword_hits("text", words).alias("hits")).dropDuplicates(["line_id"])
+
+    def alert(key, frames, state):
+        before = state.get[0] if state.exists else 0
+        if before < threshold:
+            n = before + sum(len(f) for f in frames)
+            state.update((min(n, threshold),))
+            if n >= threshold:
+                yield pd.DataFrame([key], columns=["upload_id", "path", "word"])
+
+    alerts = hits.select("upload_id", "path", F.explode("hits").alias("word")).groupBy("upload_id", "path", "word").applyInPandasWithState(
+        alert, _ALERTS, "n int", "append", "NoTimeout")
+    q = (alerts.writeStream.format("parquet").outputMode("append").option("path", f"{out}/alerts")
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return spark.read.schema(_ALERTS).parquet(f"{out}/alerts")
+
+
 _UPLOADS = "upload_id bigint, path string, uploaded_at timestamp"
 _LINES = "line_id bigint, upload_id bigint, path string, byte_offset bigint, text string, read_at timestamp"
 _SNAPSHOT = "line_id bigint, path string, upload_id bigint, byte_offset bigint, text string, read_at timestamp"
@@ -268,6 +304,11 @@ STREAMING_SAME_RANKING_REPORT_SQL = reports.SAME_RANKING_REPORT_SQL
 STREAMING_STAGED_INGEST_SQL = staged_jobs.READ_KEY_VALUE_SQL
 INCREMENTAL_SNAPSHOT_REFRESH_SQL = corpus_jobs.CORPUS_SNAPSHOT_SQL
 
+KEYWORD_ALERTS_SQL = with_sql(KEYWORDS_SQL, r"""
+l AS (SELECT DISTINCT line_id, upload_id, path, text FROM page_lines WHERE left(regexp_extract(path, '[^/]*$'), 1) NOT IN ('_', '.')),
+t AS (SELECT upload_id, path, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM l)
+""") + "SELECT upload_id, path, word FROM t JOIN kw USING (word) GROUP BY ALL HAVING count(*) >= 5"
+
 WINDOWED_KEYWORD_COUNTS_SQL = with_sql(KEYWORDS_SQL, r"""
 listed AS (SELECT DISTINCT upload_id FROM uploads WHERE left(regexp_extract(path, '[^/]*$'), 1) NOT IN ('_', '.')),
 l AS (SELECT DISTINCT line_id, text, read_at FROM page_lines WHERE upload_id IN (SELECT upload_id FROM listed)),

@@ -10,7 +10,7 @@ from conftest import data_root, sf_dir
 from oracle import assert_same
 
 MODULES = ["reports", "keyword_tables", "text_tables", "corpus_jobs", "staged_jobs", "io_jobs", "list_jobs",
-           "history_jobs", "approx_jobs", "similarity_jobs", "streaming_jobs", "word_jobs", "folder_reports"]
+           "history_jobs", "approx_jobs", "similarity_jobs", "streaming_jobs", "word_jobs", "folder_reports", "trend_jobs", "search_jobs"]
 
 
 def _pairs():

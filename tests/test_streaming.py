@@ -104,6 +104,20 @@ def test_restart_ends_at_batch_result(spark, phases, scratch_dir):
             assert got == spark_rows(batch(spark, full)), s.__name__
 
 
+def test_alerts_are_written_once(spark, tmp_path):
+    # Made-up lines of one upload, delivered in three parts; line 2 comes twice.
+    folder = write_corpus(str(tmp_path / "full"), {"data/states/Alpha": "sports\nsports politics\nsports\nsports politics\nsports"})
+    lines = pq.read_table(os.path.join(folder, "page_lines.parquet"))
+    os.remove(os.path.join(folder, "page_lines.parquet"))
+    os.makedirs(os.path.join(folder, "page_lines.parquet"))
+    seen = []
+    for i, (low, high) in enumerate([(0, 2), (1, 4), (4, 5)]):
+        pq.write_table(lines.slice(low, high - low), os.path.join(folder, "page_lines.parquet", f"part-{i}.parquet"))
+        got = streaming_jobs.keyword_alerts(spark, folder, str(tmp_path / "out"), threshold=3)
+        seen.append([r.word for r in got.collect()])
+    assert seen == [[], ["sports"], ["sports"]]
+
+
 def test_windowed_counts_by_hand(spark, phases, scratch_dir):
     _, _, full = phases
     got = spark_rows(streaming_jobs.windowed_keyword_counts(spark, full, out=os.path.join(scratch_dir, "w")))
