@@ -34,11 +34,24 @@ _INITIAL = r"\p{Lu}\."
 # A full name: up to four words after a title, or a listed given name, perhaps more of them or initials, and a surname.
 NAME = (rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?<=(?<!\p{{L}}){_TITLE}\.?\s)(?:{_INITIAL}\s){{0,2}}{_WORD}(?:\s(?:{_INITIAL}\s)?{_WORD}){{0,3}}"
         rf"|{_GIVEN}(?:-{_GIVEN})?(?:\s(?:{_GIVEN}|{_INITIAL})){{0,2}}\s{_WORD})")
+_NOT_IPV4 = r"(?!(?:\d{1,3}\.){3}\d)"
+_YEAR = r"(?:19|20)\d\d"
+# Numbers that name a person or an account; dates, amounts, measured values and lists of numbers have none of these forms.
+NUMBERS = (
+    rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{1,4}}(?:[ .-]?{_NOT_IPV4}\d{{2,4}}){{1,4}}",  # phone with its country code
+    r"\(\d{2,5}\) ?\d{3,4}[ .-]?\d{3,4}",  # phone with an area code in brackets
+    r"\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|0\d{2,4}[ /-]\d{5,8}|0[1-9](?: \d\d){4}(?! ?\d)",  # phone within a country
+    r"\d{3}-\d\d-\d{4}",  # social security number
+    rf"(?<!\d{{4}}[ -])(?!(?:{_YEAR}[ -]){{3}}{_YEAR})[2-6]\d{{3}}(?:[ -]\d{{4}}){{3}}(?![ -]\d{{4}}(?!\d))",  # card in groups of four
+    r"3[47]\d\d[ -]\d{6}[ -]\d{5}",  # card in groups of four, six and five
+    # Any other long number without gaps, but for compact times, decimals and the last part of a UUID.
+    rf"(?<!\d[.,])(?<![0-9a-f]{{4}}-)(?!{_YEAR}[01]\d[0-3]\d[0-2]\d[0-5]\d[0-5]\d(?!\d))\d{{9,19}}(?![.,]?\d)",
+)
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']{4,64}|(?<=[\"'])[0-9a-fA-F]{32,64}(?=[\"'])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "number": r"(?<![\p{L}\p{N}])\+?\d(?:[ ().-]{0,2}\d){8,18}(?![\p{L}\p{N}])",
+    "number": rf"(?=[+(\d])(?<![\p{{L}}\p{{N}}])(?:{'|'.join(NUMBERS)})(?![\p{{L}}\p{{N}}])",
 }
 PLAIN = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _HEX = (("0123456789", r"\d"), ("abcdef", "a-f"), ("ABCDEF", "A-F"))
@@ -47,15 +60,33 @@ _SETS = (("0123456789", r"\d"), ("abcdefghijklmnopqrstuvwxyz", r"[a-z]"), ("ABCD
          ("αβγδεζηθικλμνξοπρστυφχψω", r"\p{IsGreek}&&\p{Ll}"), ("ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", r"\p{IsGreek}&&\p{Lu}"),
          ("àáâèéêìíîòóôùúûäöüñç", r"\p{Ll}"), ("ÀÁÂÈÉÊÌÍÎÒÓÔÙÚÛÄÖÜÑÇ", r"\p{Lu}"))
 
+# Invented names: syllables and an ending that fits script and gender; None where the form of the original tells the gender.
+_SYLLABLES = {
+    "latin": "bar bel ber cal cor dal del den dor fal fen gar gel hal har kel kor lan lem lin lor mar mel mir nal nor pel per ral ren "
+             "ros sal sel sten tal tel tor val ver vin wal wen wil".split(),
+    "cyrillic": "бар бел бор вал вел вер гар гор дан дар дол зар зор кал кор лан лем лор мал мар мел мир нар нор пал пол рал род сав сел "
+                "тал тар тим тор фел".split(),
+    "greek": "βαλ βελ γαλ γερ δαλ δερ ζαρ θαλ θερ καλ καρ κορ λαμ λερ μαλ μαρ μελ νερ νικ παλ παρ πελ ραν σαλ σερ ταλ ταρ τερ φαλ φιλ χαρ".split(),
+}
+_ENDINGS = {
+    "female latin": "a ia ina ella ette ine".split(), "male latin": "o an in on us ert".split(), "latin": "son ton ley man well er ing ard".split(),
+    "female cyrillic": "а ия ина ана".split(), "male cyrillic": "ий ан ин ей".split(),
+    "female surname cyrillic": "ова ева ина".split(), "cyrillic": "ов ев ин енко".split(),
+    "female greek": "ία ίνα ούλα".split(), "male greek": "ιος ίας άνος".split(),
+    "female surname greek": "οπούλου ίδου άκη".split(), "greek": "όπουλος ίδης άκης".split(),
+}
+_FEMALE_SURNAMES = {"cyrillic": "(?:[оеё]ва|ина|ая)$", "greek": "(?:ου|άκη)$"}
+
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates, and n_replaced, for every row of ``docs`` (doc_id, text; others are ignored).
 
     Finds e-mail addresses, credentials, IPv4 addresses, phone, card and other
     long numbers, and full names after a title or with a listed given name; each
-word of a name is replaced wherever the same text mentions it again.  Digits,
-    letters of each script and case, and punctuation keep their places; octets
-    stay valid; given names keep their gender.  Null and empty texts are
+word of a name is replaced wherever the same text mentions it again.  Names
+    become invented ones of the same script, gender, case and number of parts.
+    In the rest, digits, letters of each script and case, and punctuation keep
+    their places; octets stay valid.  Dates and lists of numbers stay.  Null and empty texts are
     returned as they are.  Texts without personal data never leave their task.
     """
     names = F.regexp_extract_all("text", F.lit(f"{PLAIN}|({NAME})"), F.lit(1))  # empty for what is no name
@@ -113,8 +144,30 @@ def _draw(value: Column, attempt: Column, key: str) -> Column:
     out = F.when(F.contains(value, F.lit("@")), F.concat(spelled(F.regexp_replace(value, r"\.[^.]*$", ""), F.lit(0)), domain))
     out = out.when(F.rlike(value, F.lit(r"^(\d{1,3}\.){3}\d{1,3}$")), octets)
     out = out.when(F.rlike(value, F.lit(r"^(?=.*[a-fA-F])(?=.*\d)[0-9a-fA-F]{8,64}$")), spelled(value, F.lit(0), _HEX))
-    for names in GIVEN_NAMES.values():
-        pick = [F.element_at(F.array(*map(F.lit, names)), F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(len(names))).cast("int") + 1) for i in range(2)]
-        # A short list runs out; after some draws names are doubled.
-        out = out.when(value.isin(*names), F.when(attempt < 4, pick[0]).otherwise(F.concat_ws("-", *pick)))
+    for script, invented in _invented_names(value, attempt, seed).items():
+        is_name = F.rlike(value, F.lit(rf"^(?!AKIA[A-Z]{{16}}$)(?=\p{{Is{script.title()}}})\p{{Lu}}['’\p{{L}}-]+$"))
+        out = out.when(is_name, F.when(value == F.upper(value), F.upper(invented)).otherwise(invented))
     return out.otherwise(spelled(value, kept))
+
+
+def _invented_names(value: Column, attempt: Column, seed: Column) -> dict[str, Column]:
+    """By script, ``value`` with each of its parts of two or more letters replaced by an invented name.
+
+    A name gets another syllable with each attempt, so that there are always enough.
+    """
+    def pick(words: list[str], *at: Column) -> Column:
+        return F.element_at(F.array(*map(F.lit, words)), F.pmod(F.xxhash64(seed, *at), F.lit(len(words))).cast("int") + 1)
+
+    def name(script: str, i: Column) -> Column:
+        ending = pick(_ENDINGS[script], i)
+        if script in _FEMALE_SURNAMES:
+            ending = F.when(F.rlike(value, F.lit(_FEMALE_SURNAMES[script])), pick(_ENDINGS[f"female surname {script}"], i)).otherwise(ending)
+        for kind, names in GIVEN_NAMES.items():
+            if kind.endswith(script):
+                ending = F.when(F.split(value, "-")[0].isin(*names), pick(_ENDINGS[kind], i)).otherwise(ending)
+        syllables = F.transform(F.sequence(F.lit(0), attempt + 1), lambda j: pick(_SYLLABLES[script], i, j))
+        return F.initcap(F.concat(F.array_join(syllables, ""), ending))
+
+    parts = F.split(value, "(?<=[-'’])|(?=[-'’])")
+    return {script: F.array_join(F.transform(parts, lambda p, i: F.when(F.length(p) > 1, name(script, i)).otherwise(p)), "")
+            for script in _SYLLABLES}
