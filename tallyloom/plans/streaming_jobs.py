@@ -14,8 +14,9 @@ Common shape:
 * each line is reduced where it is read (tokens, or one count per keyword)
   and summed per upload by a streaming aggregation in update mode; the state
   store holds the running totals;
-* each micro-batch upserts the changed totals into a versioned table (see
-  :mod:`tallyloom.streaming.state`) and derives the report from it and the
+* each micro-batch upserts the changed totals into a table in buckets of uploads
+  (see :mod:`tallyloom.streaming.state`), of which it rewrites only those it has
+  lines for, and derives the report from it and the
   listing as it is now.  Totals are kept per upload, not per path, so a
   re-upload replaces a page's contribution as soon as it is listed, and lines
   that arrive before their listing count once it appears.
@@ -38,7 +39,7 @@ from tallyloom.sources.corpus import LINE_COLUMNS, current_uploads
 from tallyloom.sources.storage import fresh_path
 from tallyloom.sources.tables import Tables
 from tallyloom.streaming.sources import run_available_now, table_stream
-from tallyloom.streaming.state import VersionedTable, finished_versions
+from tallyloom.streaming.state import BucketedTable, VersionedTable, finished_versions
 
 
 def lines_once(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ class _Refreshing:
 
     def __init__(self, spark, out, state_schema, key, report_schema, derive):
         self.spark = spark
-        self.state = VersionedTable(spark, f"{out}/state", state_schema, key)
+        self.state = BucketedTable(spark, f"{out}/state", state_schema, key, bucket_by="upload_id")
         self.report = VersionedTable(spark, f"{out}/report", report_schema)
         self.derive = derive
         self.checkpoint = f"{out}/_checkpoint"

@@ -11,6 +11,7 @@ from corpus_builder import T0, write_corpus
 from oracle import spark_rows
 from tallyloom.functions.keywords import InvalidKeywordList
 from tallyloom.plans import corpus_jobs, reports, staged_jobs, streaming_jobs
+from tallyloom.streaming.state import BucketedTable
 
 # Made-up pages; Alpha is uploaded again later with other text.
 DOCS = {
@@ -104,6 +105,29 @@ def test_restart_ends_at_batch_result(spark, phases, scratch_dir):
             assert got == spark_rows(batch(spark, full)), s.__name__
 
 
+def test_small_batch_leaves_other_buckets_alone(spark, tmp_path):
+    schema = "upload_id bigint, word string, n bigint"
+    table = BucketedTable(spark, str(tmp_path / "state"), schema, ["upload_id", "word"], bucket_by="upload_id", buckets=8)
+
+    def upsert(version, *rows):
+        return sorted(tuple(r) for r in table.upsert(spark.createDataFrame(rows, schema), version).collect())
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "state").rglob("part-*")}
+
+    first = [(i, "a", i) for i in range(40)]
+    assert upsert(0, *first) == first
+    before = files()
+    expected = sorted([*first[:3], (3, "a", 9), (3, "b", 1), *first[4:]])
+    assert upsert(1, (3, "a", 9), (3, "b", 1)) == expected
+    assert before.items() <= files().items() and len({p.parent for p in files().keys() - before.keys()}) == 1
+    assert upsert(1, (3, "a", 9), (3, "b", 1)) == expected  # replayed after a failure
+    assert upsert(2) == expected  # nothing new; the outdated bucket of version 0 goes
+    assert len({p.parent for p in files()}) == 8
+    again = BucketedTable(spark, table.root, schema, table.key, bucket_by="upload_id", buckets=8)
+    assert sorted(tuple(r) for r in again.latest().collect()) == expected
+
+
 def test_alerts_are_written_once(spark, tmp_path):
     # Made-up lines of one upload, delivered in three parts; line 2 comes twice.
     folder = write_corpus(str(tmp_path / "full"), {"data/states/Alpha": "sports\nsports politics\nsports\nsports politics\nsports"})
