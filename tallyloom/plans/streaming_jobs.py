@@ -20,6 +20,8 @@ Common shape:
   listing as it is now.  Totals are kept per upload, not per path, so a
   re-upload replaces a page's contribution as soon as it is listed, and lines
   that arrive before their listing count once it appears.
+
+The word count has too many totals for that and keeps tables of its own.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import base_name, is_hidden, keyword_hits, keyword_mention, normalize, tokens
-from tallyloom.operators.counts import count_by_label, line_keyword_counts
+from tallyloom.functions.text import base_name, is_hidden, keyword_hits, keyword_mention
+from tallyloom.operators.counts import count_by_label, count_page_words, line_keyword_counts
 from tallyloom.operators.ranking import dominant_keyword, ranking_signature
 from tallyloom.plans import corpus_jobs, reports, staged_jobs
 from tallyloom.plans.common import KEYWORDS_SQL, keywords, with_sql
@@ -39,7 +41,7 @@ from tallyloom.sources.corpus import LINE_COLUMNS, current_uploads
 from tallyloom.sources.storage import fresh_path
 from tallyloom.sources.tables import Tables
 from tallyloom.streaming.sources import run_available_now, table_stream
-from tallyloom.streaming.state import BucketedTable, VersionedTable, finished_versions
+from tallyloom.streaming.state import AppendedTable, BucketedTable, VersionedTable, finished_versions
 
 
 def lines_once(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -80,19 +82,34 @@ class _Refreshing:
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, out: str | None = None,
                          max_files: int | None = None) -> DataFrame:
-    """(word, n): the word count over the current corpus, kept current as lines and uploads arrive."""
-    out = out or fresh_path(spark, "streaming_word_count")
-    words = lines_once(spark, tables_dir, max_files).select(
-        "upload_id", F.explode(tokens(normalize("text"))).alias("word"))
-    counts = words.groupBy("upload_id", "word").agg(F.count(F.lit(1)).alias("n"))
-
-    def derive(state: DataFrame) -> DataFrame:
-        cur = state.join(_current_ids(spark, tables_dir), "upload_id", "left_semi")
-        return cur.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+    """(word, n): the word count over the current corpus, kept current as lines and uploads arrive.
 
-    job = _Refreshing(spark, out, "upload_id bigint, word string, n bigint", ["upload_id", "word"],
-                      "word string, n bigint", derive)
-    return job.run(counts, "streaming_word_count")
+    Pages hold too many different words for totals in the state store.  Each
+    micro-batch adds the counts of its new lines to a table, and their ids to
+    another, by which later ones know lines delivered again.
+    """
+    out = out or fresh_path(spark, "streaming_word_count")
+    seen = AppendedTable(spark, f"{out}/seen", "line_id bigint")
+    counts = AppendedTable(spark, f"{out}/counts", "upload_id bigint, word string, n bigint")
+    report = VersionedTable(spark, f"{out}/report", "word string, n bigint")
+
+    def refresh(version: int) -> None:
+        current = counts.rows().join(_current_ids(spark, tables_dir), "upload_id", "left_semi")
+        report.write(current.groupBy("word").agg(F.sum("n").alias("n")), version)
+
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        before = seen.rows(below=batch_id)
+        new = lines if before is None else lines.join(before, "line_id", "left_anti")
+        counts.write(count_page_words(new).select("upload_id", "word", "n"), batch_id)
+        seen.write(lines.select("line_id"), batch_id)
+        refresh(batch_id)
+
+    lines = table_stream(spark, tables_dir, "page_lines", max_files).select("line_id", "upload_id", "byte_offset", "text")
+    run_available_now(lines, f"{out}/_checkpoint", batch, "append", "streaming_word_count")
+    done = finished_versions(spark, counts.root)
+    if done:  # a listing may have arrived after the last line
+        refresh(done[-1])
+    return report.latest()
 
 
 def upload_keyword_counts(spark: SparkSession, tables_dir: str, words: list[str],

@@ -11,7 +11,8 @@ batch twice.  Readers take the newest version that finished writing (it has a
 ``_SUCCESS`` marker), so a half-written version is never read.
 
 A :class:`VersionedTable` is written whole each time, which suits small
-results.  A :class:`BucketedTable` keeps its rows in buckets, and a
+results.  An :class:`AppendedTable` only adds rows, such as the counts of new
+lines, and its readers sum them.  A :class:`BucketedTable` keeps its rows in buckets, and a
 micro-batch writes only the buckets that hold changed keys.
 """
 
@@ -72,6 +73,23 @@ class VersionedTable:
             "overwrite").parquet(self._path(version))
 
 
+class AppendedTable:
+    """A table at ``root`` with a fixed schema; ``v=N`` holds what micro-batch N added, and all finished versions count."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def rows(self, below: int | None = None) -> DataFrame | None:
+        """What the micro-batches before ``below`` (default: all) added; None if there were none."""
+        done = [v for v in finished_versions(self.spark, self.root) if below is None or v < below]
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/v={v:012d}" for v in done]) if done else None
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/v={version:012d}")
+
+
 class BucketedTable:
     """A table at ``root`` with a fixed schema and key; ``v=N/bucket=B`` holds bucket B as micro-batch N left it.
 
