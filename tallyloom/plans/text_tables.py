@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,14 @@ from tallyloom.functions.text import base_name, directory, is_blank, keyword_hit
 from tallyloom.operators.counts import count_tokens as _count_tokens, tokenize as _tokenize
 from tallyloom.plans.common import CORPUS_SQL, NORMALIZE_SQL, TOKENS_SQL, current_corpus, lines_of_current_uploads, with_sql
 from tallyloom.sources.corpus import current_uploads, once_per_line
+from tallyloom.sources.storage import materialize
 from tallyloom.sources.tables import Tables
 
 
+# More than any 64-bit number.
+_PLACES = Decimal(10**19)
+
+
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(text): one row per kept line, exactly as stored (NULL and empty lines included)."""
     return current_corpus(spark, tables_dir).select("text")
@@ -109,12 +116,21 @@ def vocabulary_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, first_read_at, first_path): when and where each normalized word was first read.
 
     A minimum is unaffected by repeated deliveries, so lines are not de-duplicated.
+    Time and place of the path in sorted order make one number, whose minimum
+    needs memory per word, where that of a time and a string would sort all tokens.
     """
-    lines = lines_of_current_uploads(spark, tables_dir)
-    t = lines.select(F.explode(F.array_distinct(tokens(normalize("text")))).alias("word"),
-                     F.struct("read_at", "path").alias("_s"))
-    first = t.groupBy("word").agg(F.min("_s").alias("_s"))
-    return first.select("word", F.col("_s.read_at").alias("first_read_at"), F.col("_s.path").alias("first_path"))
+    t = Tables(spark, tables_dir)
+    # Saved once: the places of a second evaluation could differ.
+    pages = materialize(current_uploads(t.uploads).select("upload_id", "path").orderBy("path").withColumn(
+        "_place", F.monotonically_increasing_id()))
+    when = F.unix_micros("read_at").cast("decimal(19,0)") * F.lit(_PLACES) + F.col("_place").cast("decimal(19,0)")
+    words = t.page_lines.join(pages, "upload_id").select(
+        when.cast("decimal(38,0)").alias("_when"), F.explode(tokens(normalize("text"))).alias("word"))
+    first = words.groupBy("word").agg(F.min("_when").alias("_when")).withColumn(
+        "_place", F.pmod("_when", F.lit(_PLACES)).cast("bigint"))
+    return first.join(pages, "_place").select(
+        "word", F.timestamp_micros(F.floor((F.col("_when") - F.col("_place")) / F.lit(_PLACES)).cast("bigint")).alias("first_read_at"),
+        F.col("path").alias("first_path"))
 
 
 VOCABULARY_FIRST_SEEN_SQL = with_sql(CORPUS_SQL) + r""",

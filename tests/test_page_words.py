@@ -44,6 +44,14 @@ def test_a_page_of_several_stretches_counts_once(spark):
     assert sorted(map(tuple, got.collect())) == [(7, "fox", 5, 0), (7, "red", 10, 0)]
 
 
+def test_first_seen_is_found_without_sorting_tokens(spark, tmp_path):
+    folder = write_corpus(str(tmp_path), {"d/b": "red fox", "d/a": "fox red", "d/c": "new"})
+    _same_time(folder)
+    df = text_tables.vocabulary_first_seen(spark, folder)
+    assert "SortAggregate" not in plan(df)
+    assert {(r.word, r.first_path) for r in df.collect()} == {("red", f"{BASE}/d/a"), ("fox", f"{BASE}/d/a"), ("new", f"{BASE}/d/c")}
+
+
 def _same_time(folder):
     """All lines read at one time, before 1970."""
     path = os.path.join(folder, "page_lines.parquet")
