@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import keyword_mention, normalize, tokens
+from tallyloom.operators.counts import count_page_words
 from tallyloom.plans import keyword_tables
 from tallyloom.plans.common import (
     CORPUS_SQL, KEYWORDS_SQL, NORMALIZE_SQL, RANKS_SQL, TOKENS_SQL, current_corpus, keywords,
     lines_of_current_uploads, with_sql,
 )
-from tallyloom.sources.corpus import once_per_line
-from tallyloom.sources.storage import fresh_path, materialize
+from tallyloom.sources.corpus import current_uploads, once_per_line
+from tallyloom.sources.storage import discard, fresh_path, materialize
+from tallyloom.sources.tables import Tables
 
 # 95% of a chi-square distribution with one degree of freedom lies below this value.
 MIN_SCORE = 3.84
@@ -26,12 +28,13 @@ def inverted_index(spark: SparkSession, tables_dir: str, path: str | None = None
     part of the range, so a word found on every page spans several files.
     """
     path = path or fresh_path(spark, "inverted_index")
-    words = current_corpus(spark, tables_dir).select(
-        F.explode(tokens(normalize("text"))).alias("word"), F.col("path").alias("doc_id"), "byte_offset")
-    index = words.groupBy("word", "doc_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("byte_offset").alias("first_offset"))
+    # Saved, since sampling the bounds of the ranges reads them once more.
+    counts = materialize(count_page_words(lines_of_current_uploads(spark, tables_dir)))
+    pages = current_uploads(Tables(spark, tables_dir).uploads).select("upload_id", F.col("path").alias("doc_id"))
+    index = counts.join(pages, "upload_id").select("word", "doc_id", "n", "first_offset")
     index = index.repartitionByRange("word", "doc_id").sortWithinPartitions("word", "doc_id")
     index.write.mode("overwrite").parquet(path)
+    discard(counts)
     return spark.read.schema(index.schema).parquet(path)
 
 

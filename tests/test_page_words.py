@@ -60,6 +60,11 @@ def _same_time(folder):
     pq.write_table(lines.set_column(lines.schema.get_field_index("read_at"), "read_at", at), path)
 
 
+def test_saved_counts_hold_no_paths(spark, corpus, saved):
+    word_jobs.inverted_index(spark, corpus)
+    assert [t.columns for t in saved] == [["upload_id", "word", "n", "first_offset"]]
+
+
 def test_streamed_word_count_keeps_no_totals_in_the_state_store(spark, corpus, tmp_path):
     got = streaming_jobs.streaming_word_count(spark, corpus, str(tmp_path / "out"))
     assert {tuple(r) for r in got.collect()} == {("red", 4), ("fox", 2), ("sports", 2), ("politics", 1)}
