@@ -7,22 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import normalize, normalize_py, split_py, tokens
+from tallyloom.functions.text import normalize_py, split_py
+from tallyloom.operators.counts import count_page_words
 from tallyloom.plans import reports
-from tallyloom.plans.common import CORPUS_SQL, NORMALIZE_SQL, current_corpus, with_sql
+from tallyloom.plans.common import CORPUS_SQL, NORMALIZE_SQL, lines_of_current_uploads, with_sql
+from tallyloom.sources.corpus import current_uploads
 from tallyloom.sources.storage import discard, fresh_path, materialize
 from tallyloom.sources.tables import Tables
 
-POSTINGS = "word string, doc_id string, n bigint, len bigint, df bigint"
+POSTINGS = "word string, doc_id string, n bigint, len bigint"
 
 
 def save_search_index(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Save what a search needs below ``path``: a row per word and page, sorted by word, and the number and mean length of pages."""
-    words = current_corpus(spark, tables_dir).select(F.col("path").alias("doc_id"), F.explode(tokens(normalize("text"))).alias("word"))
-    counts = materialize(words.groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n")))
-    pages = materialize(counts.groupBy("doc_id").agg(F.sum("n").alias("len")))
-    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    postings = counts.join(pages, "doc_id").join(holders, "word").select(*[c.split()[0] for c in POSTINGS.split(", ")])
+    # By page, since repeated paths compress well when the postings are shuffled.
+    counts = materialize(count_page_words(lines_of_current_uploads(spark, tables_dir)).drop("first_offset").sortWithinPartitions("upload_id"))
+    paths = current_uploads(Tables(spark, tables_dir).uploads).select("upload_id", F.col("path").alias("doc_id"))
+    pages = materialize(counts.groupBy("upload_id").agg(F.sum("n").alias("len")).join(paths, "upload_id"))
+    postings = counts.join(pages, "upload_id").select("word", "doc_id", "n", "len")
     postings.repartitionByRange("word", "doc_id").sortWithinPartitions("word", "doc_id").write.mode("overwrite").parquet(f"{path}/postings")
     pages.agg(F.count(F.lit(1)).alias("pages"), F.avg("len").alias("mean_len")).write.mode("overwrite").parquet(f"{path}/totals")
     discard(counts, pages)
@@ -31,10 +33,11 @@ def save_search_index(spark: SparkSession, tables_dir: str, path: str) -> None:
 def _scored(spark: SparkSession, path: str, words: Sequence[str]) -> DataFrame:
     """(word, doc_id, score) of the postings of ``words``; file and row-group statistics skip all others."""
     found = spark.read.schema(POSTINGS).parquet(f"{path}/postings").where(F.col("word").isin(list(words)))
+    holders = F.broadcast(found.groupBy("word").agg(F.count(F.lit(1)).alias("df")))  # a row per word of the search
     totals = F.broadcast(spark.read.parquet(f"{path}/totals"))  # one row
     rarity = F.log(1 + (F.col("pages") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weight = 2.2 * F.col("n") / (F.col("n") + 1.2 * (0.25 + 0.75 * F.col("len") / F.col("mean_len")))
-    return found.join(totals, how="cross").select("word", "doc_id", (rarity * weight).alias("score"))
+    return found.join(holders, "word").join(totals, how="cross").select("word", "doc_id", (rarity * weight).alias("score"))
 
 
 def search_pages(spark: SparkSession, index: str, query: str, k: int = 10) -> DataFrame:

@@ -63,6 +63,8 @@ def _same_time(folder):
 def test_saved_counts_hold_no_paths(spark, corpus, saved):
     word_jobs.inverted_index(spark, corpus)
     assert [t.columns for t in saved] == [["upload_id", "word", "n", "first_offset"]]
+    search_jobs.page_search(spark, corpus)
+    assert saved[1].columns == ["upload_id", "word", "n"]
 
 
 def test_streamed_word_count_keeps_no_totals_in_the_state_store(spark, corpus, tmp_path):
