@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.keywords import REFERENCE_KEYWORDS
 from tallyloom.functions.text import base_name, directory, is_blank, keyword_hits, normalize, tokens
-from tallyloom.operators.counts import count_tokens as _count_tokens, tokenize as _tokenize
+from tallyloom.operators.counts import count_page_words, count_tokens as _count_tokens, tokenize as _tokenize
 from tallyloom.plans.common import CORPUS_SQL, NORMALIZE_SQL, TOKENS_SQL, current_corpus, lines_of_current_uploads, with_sql
 from tallyloom.sources.corpus import current_uploads, once_per_line
 from tallyloom.sources.storage import materialize
@@ -93,7 +93,7 @@ WHERE rank <= 100"""
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, n_docs, n): documents containing each normalized word, and its total count."""
-    per_doc = _normalized_tokens(spark, tables_dir).groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
+    per_doc = count_page_words(lines_of_current_uploads(spark, tables_dir))
     return per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("n").cast("bigint").alias("n"))
 
 

@@ -44,6 +44,12 @@ def test_a_page_of_several_stretches_counts_once(spark):
     assert sorted(map(tuple, got.collect())) == [(7, "fox", 5, 0), (7, "red", 10, 0)]
 
 
+def test_document_frequency_does_not_group_by_path(spark, corpus):
+    df = text_tables.document_frequency(spark, corpus)
+    assert {"word", "path"} not in grouped_by(df)
+    assert {tuple(r) for r in df.collect()} == {("red", 3, 4), ("fox", 2, 2), ("sports", 2, 2), ("politics", 1, 1)}
+
+
 def test_first_seen_is_found_without_sorting_tokens(spark, tmp_path):
     folder = write_corpus(str(tmp_path), {"d/b": "red fox", "d/a": "fox red", "d/c": "new"})
     _same_time(folder)
