@@ -113,10 +113,12 @@ def characteristic_words(spark: SparkSession, tables_dir: str, list_id: int = 1,
     """
     topics = keyword_tables.dominant_keyword(spark, tables_dir, list_id).select(
         F.col("doc_id").alias("path"), F.col("word").alias("keyword"))
-    words = current_corpus(spark, tables_dir).select("path", F.explode(tokens(normalize("text"))).alias("word"))
-    # Counted per page first: the join meets one row per page and word, not every token.
-    per_page = words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
-    counts = materialize(per_page.join(topics, "path").groupBy("keyword", "word").agg(F.sum("n").alias("n_in")))
+    t = Tables(spark, tables_dir)
+    pages = current_uploads(t.uploads).join(topics, "path").select("upload_id", "keyword")
+    # Lines get their page's keyword before they are taken apart, so words are counted per keyword, never per page.
+    lines = once_per_line(t.page_lines.join(pages, "upload_id").select("line_id", "keyword", "text"))
+    words = lines.select("keyword", F.explode(tokens(normalize("text"))).alias("word"))
+    counts = materialize(words.groupBy("keyword", "word").agg(F.count(F.lit(1)).alias("n_in")))
     total = counts.agg(F.sum("n_in")).first()[0] or 0
     sizes = counts.groupBy("keyword").agg(F.sum("n_in").alias("t_in"))
     # A word's window holds at most one row per keyword of the list.

@@ -73,6 +73,11 @@ def test_saved_counts_hold_no_paths(spark, corpus, saved):
     assert saved[1].columns == ["upload_id", "word", "n"]
 
 
+def test_characteristic_words_are_counted_per_keyword_at_once(spark, corpus, saved):
+    word_jobs.characteristic_words(spark, corpus, min_score=0.0)
+    assert {"keyword", "word"} in grouped_by(saved[0]) and {"path", "word"} not in grouped_by(saved[0])
+
+
 def test_streamed_word_count_keeps_no_totals_in_the_state_store(spark, corpus, tmp_path):
     got = streaming_jobs.streaming_word_count(spark, corpus, str(tmp_path / "out"))
     assert {tuple(r) for r in got.collect()} == {("red", 4), ("fox", 2), ("sports", 2), ("politics", 1)}
