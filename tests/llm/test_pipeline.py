@@ -4,7 +4,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_shared_lines, keep_one_of_each_group, mix, run
+from corpus_pipeline import drop_shared_lines, keep_good_texts, keep_one_of_each_group, mix, numbered, run
+from tallyloom.llm.mixing import mix_sources, take
 from tallyloom.sources.storage import materialized_paths
 from tests.llm.test_operators import prose
 
@@ -34,3 +35,25 @@ def test_rows_without_an_id_are_mixed_like_others(spark):
     words = {r.source: r.words for r in mix(spark, docs, "").groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("words")).collect()}
     total = sum(1 + i % 9 for i in range(60))
     assert abs(words["a"] - min(3 * total, (total + 2000) * 5 / 7)) <= 9 and abs(words["b"] - (total + 2000 - min(3 * total, (total + 2000) * 5 / 7))) <= 10
+
+
+@pytest.mark.parametrize("stage", [keep_good_texts, keep_one_of_each_group, mix])
+def test_texts_are_not_shuffled_to_meet_short_lists(spark, scratch_dir, stage):
+    rows = [(i, prose(i, 200), "en", f"s{i % 3}", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch_dir}/documents")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # well below the size of the texts
+    try:
+        result = stage(spark, spark.read.parquet(f"{scratch_dir}/documents"), "")
+        assert "SortMergeJoin" not in result._jdf.queryExecution().executedPlan().toString()
+        assert result.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_the_mix_takes_each_text_as_often_as_it_says(spark):
+    rows = [(i, None if i % 11 == 0 else " " if i % 13 == 0 else prose(i % 40, 1 + i % 9), "en", [None, "a", "b", "b", "b"][i % 5], 0) for i in range(500)]
+    docs = numbered(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"))
+    times = mix_sources(docs)
+    want = {r.doc_id: r.times for r in times.where("times > 0").collect()}
+    assert {r.doc_id: r["count"] for r in take(docs, times).groupBy("doc_id").count().collect()} == want and len(set(want.values())) > 1
