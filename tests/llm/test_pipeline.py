@@ -1,10 +1,11 @@
 """Stages of the corpus preparation over rows that share a doc_id or have none."""
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_shared_lines, keep_good_texts, keep_one_of_each_group, mix, numbered, run
+from corpus_pipeline import drop_shared_lines, keep_good_texts, keep_one_of_each_group, mix, numbered, run, stage
 from tallyloom.llm.mixing import mix_sources, take
 from tallyloom.sources.storage import materialized_paths
 from tests.llm.test_operators import prose
@@ -28,6 +29,20 @@ def test_whole_run_leaves_no_working_tables(spark, scratch_dir):
     assert run(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_stages_hand_few_texts_to_python_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        seen = stage(lambda spark, docs, tables_dir: docs.mapInArrow(sizes, "n long"))(spark, spark.range(0, 5000, 1, 1), "")
+        rows = [r.n for r in seen.collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sum(rows) == 5000 and max(rows) <= 1000
+
+
 def test_rows_without_an_id_are_mixed_like_others(spark):
     # Source a has no ids, and its target is three times its size.
     rows = [(None, prose(i, 1 + i % 9), "en", "a", 0) for i in range(60)] + [(i, prose(i, 10), "en", "b", 0) for i in range(200)]
